@@ -1,0 +1,25 @@
+"""Joins with a small side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a small side that may be broadcast to every executor. Sides above the bound are
+# joined with a shuffle join instead (adaptive execution splits skewed partitions there).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                 limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join `big` with `small`, broadcasting `small` only when it holds at most `limit` rows.
+
+    The small side is persisted before it is counted so that counting it does not compute it
+    twice.
+    """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    n = small.limit(limit + 1).count()
+    if n <= limit:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
