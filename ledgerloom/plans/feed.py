@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,11 @@ class FeedPlan:
             contract = FeedContract.from_table(read_table(spark, root, "feed_contract"))
         return cls(Landing.from_tables(spark, root), contract)
 
+    def release(self) -> None:
+        """Drop the persisted parsed rows (call when a job is done with this plan)."""
+        if "marked" in self.__dict__:
+            self.__dict__["marked"].unpersist()
+
     def _join(self, big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
         return join_checked(big, small, on, how, self.broadcast_limit)
 
@@ -88,9 +94,14 @@ class FeedPlan:
 
     @cached_property
     def marked(self) -> DataFrame:
-        """Coerced rows with defaults for absent columns, `dropped` and its `reason`."""
+        """Coerced rows with defaults for absent columns, `dropped` and its `reason`.
+
+        The parsed rows feed the file checks, the cleaned rows, the aggregates and the
+        validation, so they are persisted once (memory, spilling to disk). This also keeps the
+        optimizer from copying the parsing expressions into every filter pushed below it."""
         filled = conform.fill_absent_columns(self.coerced, self.contract)
-        return conform.mark_invalid_keys(filled, self.contract)
+        marked = conform.mark_invalid_keys(filled, self.contract)
+        return marked.persist(StorageLevel.MEMORY_AND_DISK)
 
     # --- per-file checks ---------------------------------------------------------------
     @cached_property

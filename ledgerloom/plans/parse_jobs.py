@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.coerce import fractional_flag, stage_cells
-from ledgerloom.operators.scan import pos_col
+from ledgerloom.operators.drift import schema_drift
 from ledgerloom.plans.feed import FeedPlan
 
 KEY = ["file_id", "line_no"]
@@ -107,24 +107,7 @@ def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: header names dropped as unexpected (or repeated) and contract fields added."""
     p = plan_for(spark, tables_dir)
-    contract = F.array(*[F.lit(n) for n in p.contract.names])
-    h = p.headers.select("file_id", "names")
-    dropped_positions = F.filter(
-        "names",
-        lambda n, i: ~(F.array_contains(contract, n) & (F.array_position("names", n) == i + 1)),
-    )
-    dropped = F.array_distinct(dropped_positions)
-    added = F.array_except(contract, F.col("names"))
-    out = h.select(
-        "file_id",
-        F.explode(
-            F.concat(
-                F.transform(dropped, lambda n: F.struct(n.alias("column"), F.lit("dropped").alias("action"))),
-                F.transform(added, lambda n: F.struct(n.alias("column"), F.lit("added").alias("action"))),
-            )
-        ).alias("d"),
-    )
-    return out.select("file_id", "d.column", "d.action")
+    return schema_drift(p.headers, p.contract)
 
 
 def row_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

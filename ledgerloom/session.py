@@ -1,0 +1,34 @@
+"""Session helpers: shipping this package to the Python workers."""
+
+from __future__ import annotations
+
+import os
+import zipfile
+
+from pyspark.sql import SparkSession
+
+from ledgerloom.sinks.work import checkpoint_root
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make `ledgerloom` importable in every Python worker (for the landing data source, whose
+    classes the workers unpickle), by zipping it into the checkpoint folder and adding it as a
+    Python file of the Spark context. Done once per context."""
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = checkpoint_root(spark).replace("file:", "", 1) + "/ledgerloom-package.zip"
+    if not target.startswith("/"):
+        raise RuntimeError("ship_package needs a checkpoint folder on a mounted file system")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))

@@ -1,0 +1,183 @@
+"""A Spark data source over landing folders, for batch reads and Structured Streaming.
+
+Spark's own file sources never list names starting with '_' or '.', and skip empty files, but
+a landing zone's batch candidates include both. This source lists every file itself, orders
+files by landing order (modification time, then path, then delivery id) and serves, per file,
+one row per line plus its metadata; an empty file yields a single row without a line.
+
+Layout under the root folder: `<zone>/<rel path>`, or with `delivery_folders=true`,
+`<zone>/<delivery id>/<rel path>`, where each delivery sits in its own numbered folder (so a
+re-sent file with the same name is a new file). Without delivery folders a file's id is a hash
+of zone, path and modification time. Modification times are read as UTC wall-clock times.
+
+Streaming offsets are positions in landing order; each micro-batch takes the files after the
+previous offset, at most `maxFilesPerTrigger` of them. Listing happens on the driver (as for
+Spark's file sources); file contents are read in tasks, one file per partition.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import hashlib
+from collections.abc import Iterator
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+
+SCHEMA = (
+    "zone string, path string, file_id bigint, modified_at timestamp_ntz, n_bytes bigint, "
+    "line_no int, line string"
+)
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def _filesystem(root: str):
+    from pyarrow import fs
+
+    if root.startswith("file:"):
+        local = "/" + root[len("file:"):].lstrip("/")
+        return fs.LocalFileSystem(), local.rstrip("/")
+    if "://" in root:
+        filesystem, base = fs.FileSystem.from_uri(root)
+        return filesystem, base.rstrip("/")
+    return fs.LocalFileSystem(), root.rstrip("/")
+
+
+def _file_id(zone: str, rel: str, mtime_us: int) -> int:
+    digest = hashlib.blake2b(f"{zone}\0{rel}\0{mtime_us}".encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
+
+
+def list_landing(root: str, delivery_folders: bool) -> list[dict]:
+    """Every file under root with zone, relative path, id, modification time and size, sorted
+    in landing order."""
+    from pyarrow import fs
+
+    filesystem, base = _filesystem(root)
+    out = []
+    for info in filesystem.get_file_info(fs.FileSelector(base, recursive=True, allow_not_found=True)):
+        if info.type != fs.FileType.File:
+            continue
+        parts = info.path[len(base) + 1:].split("/")
+        if len(parts) < (3 if delivery_folders else 2):
+            continue
+        zone = parts[0]
+        if delivery_folders:
+            if not parts[1].isdigit():
+                continue
+            rel = "/".join(parts[2:])
+        else:
+            rel = "/".join(parts[1:])
+        mtime_us = int(info.mtime_ns // 1000)
+        fid = int(parts[1]) if delivery_folders else _file_id(zone, rel, mtime_us)
+        out.append({"full": info.path, "zone": zone, "path": rel, "file_id": fid,
+                    "mtime_us": mtime_us, "size": int(info.size)})
+    out.sort(key=lambda f: (f["mtime_us"], f["path"], f["file_id"]))
+    return out
+
+
+def _key(f: dict) -> list:
+    return [f["mtime_us"], f["path"], f["file_id"]]
+
+
+class LandingFile(InputPartition):
+    def __init__(self, root: str, file: dict):
+        self.root = root
+        self.file = file
+
+
+def read_file(root: str, f: dict) -> Iterator[tuple]:
+    filesystem, _ = _filesystem(root)
+    modified = EPOCH + dt.timedelta(microseconds=f["mtime_us"])
+    head = (f["zone"], f["path"], f["file_id"], modified, f["size"])
+    with filesystem.open_input_stream(f["full"]) as stream:
+        data = stream.read()
+    if not data:
+        yield (*head, None, None)
+        return
+    text = data.decode("utf-8")
+    lines = text.split("\n")
+    if text.endswith("\n"):
+        lines.pop()
+    for i, line in enumerate(lines, start=1):
+        yield (*head, i, line)
+
+
+class LandingBatchReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.root = options["path"]
+        self.delivery = options.get("delivery_folders", "false").lower() == "true"
+
+    def partitions(self):
+        return [LandingFile(self.root, f) for f in list_landing(self.root, self.delivery)]
+
+    def read(self, partition: LandingFile):
+        yield from read_file(partition.root, partition.file)
+
+
+class LandingStreamReader(DataSourceStreamReader):
+    def __init__(self, options: dict):
+        self.root = options["path"]
+        self.delivery = options.get("delivery_folders", "false").lower() == "true"
+        self.max_files = int(options.get("maxFilesPerTrigger", "1000"))
+
+    def initialOffset(self) -> dict:
+        return {"after": None}
+
+    def _pending(self, after) -> list[dict]:
+        files = list_landing(self.root, self.delivery)
+        return [f for f in files if after is None or _key(f) > list(after)]
+
+    def latestOffset(self, start: dict | None = None, limit=None) -> dict:
+        after = start.get("after") if start else None
+        pending = self._pending(after)[: self.max_files]
+        if not pending:
+            return {"after": after}
+        return {"after": _key(pending[-1])}
+
+    def partitions(self, start: dict, end: dict):
+        lo, hi = start.get("after"), end.get("after")
+        if hi is None:
+            return []
+        files = [f for f in self._pending(lo) if _key(f) <= list(hi)]
+        return [LandingFile(self.root, f) for f in files]
+
+    def read(self, partition: LandingFile):
+        yield from read_file(partition.root, partition.file)
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
+class LandingDataSource(DataSource):
+    """format("ledgerloom_landing"): option "path" is the landing root."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "ledgerloom_landing"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema):
+        return LandingBatchReader(self.options)
+
+    def streamReader(self, schema):
+        return LandingStreamReader(self.options)
+
+
+def register(spark) -> None:
+    from ledgerloom.session import ship_package
+
+    ship_package(spark)
+    spark.dataSource.register(LandingDataSource)
+
+
+def landing_from_rows(rows):
+    """Split the source's rows into a landing snapshot (files, lines)."""
+    from pyspark.sql import functions as F
+
+    from ledgerloom.plans.feed import Landing
+
+    files = rows.select("file_id", "zone", "path", "modified_at", "n_bytes").dropDuplicates(["file_id"])
+    lines = rows.filter(F.col("line_no").isNotNull()).select("file_id", "line_no", "line")
+    return Landing(files, lines)

@@ -1,0 +1,53 @@
+"""Drift alerts: one alert per landed file whose header drifts from the contract, raised as the
+file lands. The alert table is keyed by file id; a replayed micro-batch finds its alerts there
+already and does not raise them again."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from ledgerloom.contract import SALES_CONTRACT, FeedContract
+from ledgerloom.operators.drift import drift_alerts
+from ledgerloom.plans.feed import FeedPlan
+from ledgerloom.sinks.parquet import read_with_schema
+from ledgerloom.sinks.work import path_exists
+from ledgerloom.sources.landing_source import landing_from_rows
+from ledgerloom.streaming.ingest import landing_stream
+
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("zone", T.StringType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
+        T.StructField("dropped", T.StringType()),
+        T.StructField("added", T.StringType()),
+    ]
+)
+
+
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    if not path_exists(spark, alerts_path):
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return read_with_schema(spark, alerts_path, ALERT_SCHEMA)
+
+
+def raise_alerts(rows: DataFrame, alerts_path: str, contract: FeedContract) -> None:
+    spark = rows.sparkSession
+    plan = FeedPlan(landing_from_rows(rows), contract)
+    new = drift_alerts(plan.headers, plan.candidates, contract)
+    new = new.join(read_alerts(spark, alerts_path).select("file_id"), "file_id", "left_anti")
+    new.select(*ALERT_SCHEMA.names).write.mode("append").parquet(alerts_path)
+
+
+def start_drift_alerts(spark: SparkSession, landing_root: str, alerts_path: str, checkpoint: str,
+                       contract: FeedContract = SALES_CONTRACT, delivery_folders: bool = False,
+                       available_now: bool = True) -> StreamingQuery:
+    writer = (
+        landing_stream(spark, landing_root, delivery_folders)
+        .writeStream.foreachBatch(lambda df, _epoch: raise_alerts(df, alerts_path, contract))
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
