@@ -47,14 +47,15 @@ def _file_id(zone: str, rel: str, mtime_us: int) -> int:
     return int.from_bytes(digest, "big", signed=True)
 
 
-def list_landing(root: str, delivery_folders: bool) -> list[dict]:
-    """Every file under root with zone, relative path, id, modification time and size, sorted
-    in landing order."""
+def list_landing(root: str, delivery_folders: bool, zone: str | None = None) -> list[dict]:
+    """Every file under root (or under one zone's folder) with zone, relative path, id,
+    modification time and size, sorted in landing order."""
     from pyarrow import fs
 
     filesystem, base = _filesystem(root)
+    top = f"{base}/{zone}" if zone else base
     out = []
-    for info in filesystem.get_file_info(fs.FileSelector(base, recursive=True, allow_not_found=True)):
+    for info in filesystem.get_file_info(fs.FileSelector(top, recursive=True, allow_not_found=True)):
         if info.type != fs.FileType.File:
             continue
         parts = info.path[len(base) + 1:].split("/")
@@ -103,12 +104,20 @@ def read_file(root: str, f: dict) -> Iterator[tuple]:
 
 
 class LandingBatchReader(DataSourceReader):
+    """Batch read of a landing root; option "zone" limits it to one zone and option "file" (a
+    path relative to the zone) to one file of it."""
+
     def __init__(self, options: dict):
         self.root = options["path"]
         self.delivery = options.get("delivery_folders", "false").lower() == "true"
+        self.zone = options.get("zone")
+        self.file = options.get("file")
 
     def partitions(self):
-        return [LandingFile(self.root, f) for f in list_landing(self.root, self.delivery)]
+        files = list_landing(self.root, self.delivery, self.zone)
+        if self.file is not None:
+            files = [f for f in files if f["path"] == self.file]
+        return [LandingFile(self.root, f) for f in files]
 
     def read(self, partition: LandingFile):
         yield from read_file(partition.root, partition.file)
