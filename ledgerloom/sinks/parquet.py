@@ -27,12 +27,11 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType, partiti
 
 
 def clustered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
-    """Range-partition rows by the table's partition columns (then all other columns) before a
-    partitioned write: each task writes a few neighbouring partition folders instead of every
-    task writing a small file into every folder, and one large partition value still spreads
-    over several tasks."""
-    others = [c for c in df.columns if c not in partition_cols and not c.startswith("_")]
-    return df.repartitionByRange(*partition_cols, *others[:3])
+    """Group rows by the table's partition columns before a partitioned write (REBALANCE): each
+    partition folder gets few files instead of one small file per task, adaptive execution
+    splits a partition value that holds too many rows and merges tiny ones, and no sampling
+    pass recomputes the input."""
+    return df.hint("rebalance", *partition_cols)
 
 
 def append(df: DataFrame, path: str, schema: StructType, partition_cols: list[str]) -> None:
@@ -52,6 +51,10 @@ def merge_partitions(spark: SparkSession, path: str, schema: StructType, new_row
     new_rows = new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     touched = new_rows.select(*partition_cols).distinct()
     current = read_with_schema(spark, path, schema).join(touched, partition_cols, "left_semi")
+    if current.limit(1).count() == 0:
+        # Nothing stored in the touched partitions yet: the new rows are the merged result.
+        append(new_rows, path, schema, partition_cols)
+        return
     kept = current.join(new_rows.select(*key_cols), key_cols, "left_anti")
     merged = kept.unionByName(new_rows).select(*cols)
     staging = f"{staging_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
