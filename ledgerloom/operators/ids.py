@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows per range partition when numbering: keeps each sorted partition within a task's memory.
+ROWS_PER_PARTITION = 4_000_000
+
 
 def number_rows(df: DataFrame, order_cols: list[str], start: Column | int, out: str = "id",
                 partitions: int | None = None) -> DataFrame:
@@ -20,7 +23,10 @@ def number_rows(df: DataFrame, order_cols: list[str], start: Column | int, out:
     that the sampled range boundaries cannot change if a stage is recomputed.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None:
+        floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(floor, -(-df.count() // ROWS_PER_PARTITION))
+    n = partitions
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()

@@ -151,3 +151,71 @@ def process(files, lines):
             reason = "overflow"
         validation[fid] = reason
     return clean, daily, validation
+
+
+def stored_rows(clean):
+    """Rows as the row table stores them: (file_id, line_no, sale_date, product_id, quantity,
+    price cents)."""
+    out = []
+    for r in clean:
+        out.append((r["file_id"], r["line_no"], r["date"].date(), r["product_id"], r["quantity"], cents(r["price"], 12)))
+    return out
+
+
+def sequential_upserts(files, daily, validation, stored_totals):
+    """Apply each loadable candidate's daily totals file by file in landing order."""
+    totals = dict(stored_totals)
+    order = sorted((f for f in files if validation.get(f["file_id"], "x") is None),
+                   key=lambda f: (f["modified_at"], f["path"], f["file_id"]))
+    for f in order:
+        for (fid, day, pid), (q, r) in daily.items():
+            if fid == f["file_id"]:
+                totals[(day, pid)] = (q, cents(r, 14))
+    return totals
+
+
+def sequential_ids(files, clean, validation, start):
+    """Ids handed out batch by batch in landing order, rows sorted within a batch."""
+    order = sorted((f for f in files if validation.get(f["file_id"], "x") is None),
+                   key=lambda f: (f["modified_at"], f["path"], f["file_id"]))
+    rows = stored_rows(clean)
+    ids, nxt = {}, start
+    for f in order:
+        mine = sorted((r for r in rows if r[0] == f["file_id"]), key=lambda r: (r[2], r[3], r[4], r[5], r[1]))
+        for r in mine:
+            nxt += 1
+            ids[(r[0], r[1])] = nxt
+    return ids
+
+
+def sequential_runs(files, runs, daily, validation, clean, stored_totals):
+    """Execute the scheduler's runs one by one; returns (outcomes by run_id, totals)."""
+    cands = [f for f in files if CANDIDATE.fullmatch(f["path"])]
+    kept = defaultdict(int)
+    for r in clean:
+        kept[r["file_id"]] += 1
+    groups = defaultdict(int)
+    for (fid, _, _) in daily:
+        groups[fid] += 1
+    totals = dict(stored_totals)
+    loaded_batches = set()
+    outcomes = {}
+    for run in sorted(runs, key=lambda r: (r["started_at"], r["run_id"])):
+        choices = [f for f in cands if f["zone"] == run["zone"] and f["modified_at"] <= run["started_at"]]
+        if not choices:
+            outcomes[run["run_id"]] = (None, "no_file", None, 0, 0)
+            continue
+        f = max(choices, key=lambda f: (f["modified_at"], f["path"], f["file_id"]))
+        reason = validation[f["file_id"]]
+        if reason is not None:
+            outcomes[run["run_id"]] = (f["file_id"], "failed", reason, 0, 0)
+        elif run["batch_id"] is not None and run["batch_id"] in loaded_batches:
+            outcomes[run["run_id"]] = (f["file_id"], "replay", None, 0, 0)
+        else:
+            if run["batch_id"] is not None:
+                loaded_batches.add(run["batch_id"])
+            for (fid, day, pid), (q, r) in daily.items():
+                if fid == f["file_id"]:
+                    totals[(day, pid)] = (q, cents(r, 14))
+            outcomes[run["run_id"]] = (f["file_id"], "loaded", None, kept[f["file_id"]], groups[f["file_id"]])
+    return outcomes, totals
