@@ -12,7 +12,8 @@ of zone, path and modification time. Modification times are read as UTC wall-clo
 
 Streaming offsets are positions in landing order; each micro-batch takes the files after the
 previous offset, at most `maxFilesPerTrigger` of them. Listing happens on the driver (as for
-Spark's file sources); file contents are read in tasks, one file per partition.
+Spark's file sources); file contents are read in tasks, small files packed together up to
+PARTITION_BYTES per task, each file streamed in chunks.
 """
 
 from __future__ import annotations
@@ -80,27 +81,59 @@ def _key(f: dict) -> list:
     return [f["mtime_us"], f["path"], f["file_id"]]
 
 
-class LandingFile(InputPartition):
-    def __init__(self, root: str, file: dict):
+class LandingFiles(InputPartition):
+    """A group of files read by one task."""
+
+    def __init__(self, root: str, files: list[dict]):
         self.root = root
-        self.file = file
+        self.files = files
+
+
+# Bytes of small files packed into one read task; a larger file gets a task of its own.
+PARTITION_BYTES = 64 << 20
+
+
+def pack(root: str, files: list[dict], budget: int = PARTITION_BYTES) -> list[LandingFiles]:
+    groups, current, size = [], [], 0
+    for f in files:
+        if current and size + f["size"] > budget:
+            groups.append(LandingFiles(root, current))
+            current, size = [], 0
+        current.append(f)
+        size += f["size"]
+    if current:
+        groups.append(LandingFiles(root, current))
+    return groups
+
+
+def read_files(partition: LandingFiles) -> Iterator[tuple]:
+    for f in partition.files:
+        yield from read_file(partition.root, f)
+
+
+CHUNK_BYTES = 8 << 20
 
 
 def read_file(root: str, f: dict) -> Iterator[tuple]:
+    """One row per line of the file (split on '\n', the final newline ending the last line), or
+    one row without a line for an empty file. The file is read in chunks, never whole."""
     filesystem, _ = _filesystem(root)
     modified = EPOCH + dt.timedelta(microseconds=f["mtime_us"])
     head = (f["zone"], f["path"], f["file_id"], modified, f["size"])
+    line_no = 0
+    pending = b""
     with filesystem.open_input_stream(f["full"]) as stream:
-        data = stream.read()
-    if not data:
+        while chunk := stream.read(CHUNK_BYTES):
+            parts = (pending + chunk).split(b"\n")
+            pending = parts.pop()
+            for raw in parts:
+                line_no += 1
+                yield (*head, line_no, raw.decode("utf-8"))
+    if pending:
+        line_no += 1
+        yield (*head, line_no, pending.decode("utf-8"))
+    if line_no == 0:
         yield (*head, None, None)
-        return
-    text = data.decode("utf-8")
-    lines = text.split("\n")
-    if text.endswith("\n"):
-        lines.pop()
-    for i, line in enumerate(lines, start=1):
-        yield (*head, i, line)
 
 
 class LandingBatchReader(DataSourceReader):
@@ -117,10 +150,10 @@ class LandingBatchReader(DataSourceReader):
         files = list_landing(self.root, self.delivery, self.zone)
         if self.file is not None:
             files = [f for f in files if f["path"] == self.file]
-        return [LandingFile(self.root, f) for f in files]
+        return pack(self.root, files)
 
-    def read(self, partition: LandingFile):
-        yield from read_file(partition.root, partition.file)
+    def read(self, partition: LandingFiles):
+        yield from read_files(partition)
 
 
 class LandingStreamReader(DataSourceStreamReader):
@@ -148,10 +181,10 @@ class LandingStreamReader(DataSourceStreamReader):
         if hi is None:
             return []
         files = [f for f in self._pending(lo) if _key(f) <= list(hi)]
-        return [LandingFile(self.root, f) for f in files]
+        return pack(self.root, files)
 
-    def read(self, partition: LandingFile):
-        yield from read_file(partition.root, partition.file)
+    def read(self, partition: LandingFiles):
+        yield from read_files(partition)
 
     def commit(self, end: dict) -> None:
         pass
@@ -175,9 +208,14 @@ class LandingDataSource(DataSource):
 
 
 def register(spark) -> None:
-    from ledgerloom.session import ship_package
+    """Register format "ledgerloom_landing". This module only needs the standard library,
+    pyarrow and pyspark at run time, so it is shipped to the Python workers by value and the
+    workers need not have ledgerloom installed."""
+    import sys
+
+    from pyspark import cloudpickle
 
-    ship_package(spark)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(LandingDataSource)
 
 
