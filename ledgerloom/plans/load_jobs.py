@@ -226,3 +226,9 @@ def replayed_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.select(
         "run_id", "file_id", (F.col("outcome") == "loaded").alias("loaded"), "rows_added"
     )
+
+
+def upsert_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry run of the aggregate load: the aggregate table as it would stand after upserting
+    every loadable batch in landing order, computed without writing anything."""
+    return upsert_in_memory(spark, tables_dir)

@@ -188,3 +188,23 @@ def primary_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = stored.unionByName(batches).groupBy(*TOTALS_KEY).agg(F.max("occurrences").alias("occurrences"))
     keys = keys.select(F.lit("daily_totals").alias("target"), key_text.alias("key_text"), "occurrences")
     return ids.unionByName(keys)
+
+
+def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What did not reach the tables, and why, per zone, landing day and reason: every data
+    line of a file that fails validation counts under the file's reason; in files that load,
+    each row dropped for a missing key counts under its own reason."""
+    plan = FeedPlan.from_tables(spark, tables_dir)
+    v = plan.validation.select(
+        "file_id", "zone", F.to_date("modified_at").alias("day"), "reason", "rows_read", "loadable"
+    )
+    failed = v.filter(~F.col("loadable")).select(
+        "zone", "day", "reason", "file_id", F.col("rows_read").cast("long").alias("rows")
+    )
+    dropped = plan.marked.filter("dropped").groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    dropped = dropped.join(v.filter("loadable").select("file_id", "zone", "day"), "file_id").select(
+        "zone", "day", "reason", "file_id", "rows"
+    )
+    return failed.unionByName(dropped).groupBy("zone", "day", "reason").agg(
+        F.countDistinct("file_id").alias("files"), F.sum("rows").cast("long").alias("rows")
+    )
