@@ -219,3 +219,19 @@ def sequential_runs(files, runs, daily, validation, clean, stored_totals):
                     totals[(day, pid)] = (q, cents(r, 14))
             outcomes[run["run_id"]] = (f["file_id"], "loaded", None, kept[f["file_id"]], groups[f["file_id"]])
     return outcomes, totals
+
+
+def sequential_overwrites(files, daily, validation, stored_totals):
+    """Per (file, key) of each loadable update whose key existed just before: (old, new)."""
+    totals = dict(stored_totals)
+    out = {}
+    order = sorted((f for f in files if validation.get(f["file_id"], "x") is None),
+                   key=lambda f: (f["modified_at"], f["path"], f["file_id"]))
+    for f in order:
+        for (fid, day, pid), (q, r) in daily.items():
+            if fid == f["file_id"]:
+                new = (q, cents(r, 14))
+                if (day, pid) in totals:
+                    out[(fid, day, pid)] = (totals[(day, pid)], new)
+                totals[(day, pid)] = new
+    return out

@@ -43,3 +43,12 @@ def test_scheduled_runs(spark, tables_dir, world):
     }
     assert got == outcomes
     assert as_totals(load_jobs.scheduled_etl_run(spark, tables_dir)) == totals
+
+
+def test_upsert_overwrite_report(spark, tables_dir, world):
+    want = brute.sequential_overwrites(world["files"], world["daily"], world["validation"], world["stored"])
+    got = {
+        (r.file_id, r.sale_date, r.product_id): ((r.old_qty, r.old_revenue), (r.new_qty, r.new_revenue))
+        for r in load_jobs.upsert_overwrite_report(spark, tables_dir).collect()
+    }
+    assert got == want
