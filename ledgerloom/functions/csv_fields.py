@@ -35,6 +35,10 @@ def unquote(field: Column) -> Column:
 def split_and_unquote(line: Column) -> Column:
     """array<string> of the field values of a line, enclosing quotes removed.
 
-    Unquoting runs as a lambda over the array, so the split is computed once per line however
-    many fields are read from it later."""
-    return F.transform(split_fields(line), unquote)
+    Lines without a quote are a plain split. Only lines holding a quote run the regular
+    expression and the unquoting lambda over their fields, so the split is computed once per
+    line however many fields are read from it later."""
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
+        F.transform(quoted_fields, unquote)
+    )

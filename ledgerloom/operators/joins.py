@@ -12,13 +12,16 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 limit: int = BROADCAST_ROW_LIMIT, persisted: list | None = None) -> DataFrame:
     """Join `big` with `small`, broadcasting `small` only when it holds at most `limit` rows.
 
     The small side is persisted before it is counted so that counting it does not compute it
-    twice.
+    twice; it is added to `persisted` so the caller can release it. Use it only for sides
+    derived from inputs that do not change during the job.
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if persisted is not None:
+        persisted.append(small)
     n = small.limit(limit + 1).count()
     if n <= limit:
         return big.join(F.broadcast(small), on, how)

@@ -49,6 +49,7 @@ class FeedPlan:
         self.landing = landing
         self.contract = contract
         self.broadcast_limit = broadcast_limit
+        self._persisted: list[DataFrame] = []
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, contract: FeedContract | None = None) -> "FeedPlan":
@@ -57,12 +58,16 @@ class FeedPlan:
         return cls(Landing.from_tables(spark, root), contract)
 
     def release(self) -> None:
-        """Drop the persisted parsed rows (call when a job is done with this plan)."""
+        """Drop what this plan persisted: the parsed rows and the small join sides (call when a
+        job is done with the plan)."""
         if "marked" in self.__dict__:
             self.__dict__["marked"].unpersist()
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     def _join(self, big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
-        return join_checked(big, small, on, how, self.broadcast_limit)
+        return join_checked(big, small, on, how, self.broadcast_limit, self._persisted)
 
     # --- files -------------------------------------------------------------------------
     @cached_property

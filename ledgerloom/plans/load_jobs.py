@@ -52,6 +52,7 @@ def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("file_id").alias("source_file_id"), F.col("line_no").alias("source_line_no"),
         )
     )
+    plan.release()
     return appended_rows(wh)
 
 
@@ -61,7 +62,7 @@ def surrogate_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored_max = read_table(spark, tables_dir, "clean_rows").agg(F.max("id")).collect()[0][0] or 0
     from ledgerloom.operators.ids import number_rows
 
-    rows = plan.appendable.join(plan.loadable_files.select("file_id", "modified_at", "path"), "file_id")
+    rows = plan._join(plan.appendable, plan.loadable_files.select("file_id", "modified_at", "path"), "file_id")
     numbered = number_rows(rows, [*LANDING_ORDER, *loader.ROW_ORDER], int(stored_max))
     return numbered.select("file_id", "line_no", "id")
 
@@ -72,6 +73,7 @@ def full_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = FeedPlan.from_tables(spark, tables_dir)
     wh = seeded_warehouse(spark, tables_dir, "full_backfill", totals=True)
     loader.load(plan, wh, loader.file_loads(plan), LANDING_ORDER)
+    plan.release()
     return wh.rows().select(*ROW_TABLE_COLUMNS)
 
 
@@ -92,6 +94,7 @@ def upsert_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     updates = plan.updates
     latest = last_writer_wins(updates, TOTALS_KEY, LANDING_ORDER, ["total_qty", "total_revenue"])
     wh.upsert_totals(latest)
+    plan.release()
     return wh.totals().select(*TOTALS_TABLE_COLUMNS)
 
 
@@ -130,7 +133,7 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _with_landing_day(plan: FeedPlan, df: DataFrame) -> DataFrame:
     days = plan.candidates.select("file_id", F.to_date("modified_at").alias("landing_day"))
-    return df.join(days, "file_id")
+    return plan._join(df, days, "file_id")
 
 
 def parquet_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,6 +145,7 @@ def parquet_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggregate = _with_landing_day(plan, plan.daily)
     for _ in range(2):
         wh.write_snapshots(cleaned, aggregate)
+    plan.release()
     return wh.cleaned_snapshots().drop("landing_day")
 
 
@@ -152,6 +156,7 @@ def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     dropped = dropped.join(plan.parsed_files, "file_id", "left_semi")
     wh = Warehouse(spark, shared_dir(spark, "rejected_rows"))
     wh.write_quarantine(_with_landing_day(plan, dropped))
+    plan.release()
     return wh.quarantine().drop("landing_day")
 
 
@@ -188,7 +193,9 @@ def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An exact, run-time-named copy of every file a run picks; the landed file stays."""
     plan = FeedPlan.from_tables(spark, tables_dir)
     wh = Warehouse(spark, shared_dir(spark, "raw_archive"))
-    return archive_runs(plan, read_runs(spark, tables_dir), wh)
+    out = archive_runs(plan, read_runs(spark, tables_dir), wh)
+    plan.release()
+    return out
 
 
 def run_schedule(plan: FeedPlan, runs: DataFrame, wh: Warehouse) -> DataFrame:
@@ -213,6 +220,7 @@ def scheduled_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = FeedPlan.from_tables(spark, tables_dir)
     wh = seeded_warehouse(spark, tables_dir, "scheduled_etl_run")
     run_schedule(plan, read_runs(spark, tables_dir), wh)
+    plan.release()
     return wh.totals().select(*TOTALS_TABLE_COLUMNS)
 
 
@@ -223,6 +231,7 @@ def replayed_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = seeded_warehouse(spark, tables_dir, "replayed_batch_load", totals=False)
     wh.create_tables()
     log = run_schedule(plan, read_runs(spark, tables_dir), wh)
+    plan.release()
     return log.select(
         "run_id", "file_id", (F.col("outcome") == "loaded").alias("loaded"), "rows_added"
     )
