@@ -21,8 +21,14 @@ LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
 
 
+# White space removed around cells before parsing (the characters of the \s class).
+SPACE_CHARS = " \t\n\x0b\f\r"
+# A plain integer that fits 64 bits without further checks: the common quantity.
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+
+
 def strip_space(cell: Column) -> Column:
-    return F.regexp_replace(cell, r"^\s+|\s+$", "")
+    return F.btrim(cell, F.lit(SPACE_CHARS))
 
 
 def coerce_string(cell: Column) -> Column:
@@ -37,10 +43,18 @@ def stage_cells(df: DataFrame, fields) -> DataFrame:
         {f"_s_{f.name}": strip_space(F.col(f.name)) for f in fields if f.field_type != "string"}
     )
     numeric = [f for f in fields if f.field_type in ("bigint", "double")]
+    integers = [f for f in fields if f.field_type == "bigint"]
+    df = df.withColumns(
+        {f"_int_{f.name}": F.col(f"_s_{f.name}").rlike(PLAIN_INTEGER_PATTERN) for f in integers}
+    )
     return df.withColumns(
         {
             **{f"_num_{f.name}": F.col(f"_s_{f.name}").rlike(NUMBER_PATTERN) for f in numeric},
-            **{f"_dec_{f.name}": F.col(f"_s_{f.name}").try_cast("decimal(38,18)") for f in numeric},
+            # The exact decimal is only needed for whole numbers that are not plain integers.
+            **{
+                f"_dec_{f.name}": F.when(~F.col(f"_int_{f.name}"), F.col(f"_s_{f.name}").try_cast("decimal(38,18)"))
+                for f in integers
+            },
             **{f"_dbl_{f.name}": F.col(f"_s_{f.name}").try_cast("double") for f in numeric},
         }
     )
@@ -55,10 +69,11 @@ def staged_timestamp(name: str) -> Column:
 def staged_fractional(name: str) -> Column:
     """True when the cell is a number with a fractional part (2.5, 1e-3).
 
-    The exact decimal catches fractions down to 1e-18; the double catches smaller ones."""
+    Plain integers never are. Otherwise the exact decimal catches fractions down to 1e-18 and
+    the double catches smaller ones."""
     num, dec, dbl = F.col(f"_num_{name}"), F.col(f"_dec_{name}"), F.col(f"_dbl_{name}")
     frac = (dec.isNotNull() & ((dec % 1) != 0)) | (dbl.isNotNull() & ((dbl % F.lit(1.0)) != 0))
-    return F.coalesce(num & frac, F.lit(False))
+    return F.when(F.col(f"_int_{name}"), F.lit(False)).otherwise(F.coalesce(num & frac, F.lit(False)))
 
 
 def staged_integer(name: str) -> Column:
@@ -67,7 +82,9 @@ def staged_integer(name: str) -> Column:
     num, dec = F.col(f"_num_{name}"), F.col(f"_dec_{name}")
     whole = dec.isNotNull() & ((dec % 1) == 0)
     in_range = (dec >= F.lit(LONG_MIN).cast("decimal(38,0)")) & (dec <= F.lit(LONG_MAX).cast("decimal(38,0)"))
-    return F.when(num & whole & in_range, dec.cast("long"))
+    return F.when(F.col(f"_int_{name}"), F.col(f"_s_{name}").cast("long")).when(
+        num & whole & in_range, dec.cast("long")
+    )
 
 
 def staged_double(name: str) -> Column:
@@ -90,8 +107,10 @@ def helper_columns(fields) -> list[str]:
     for f in fields:
         if f.field_type != "string":
             out.append(f"_s_{f.name}")
+        if f.field_type == "bigint":
+            out += [f"_int_{f.name}", f"_dec_{f.name}"]
         if f.field_type in ("bigint", "double"):
-            out += [f"_num_{f.name}", f"_dec_{f.name}", f"_dbl_{f.name}"]
+            out += [f"_num_{f.name}", f"_dbl_{f.name}"]
     return out
 
 

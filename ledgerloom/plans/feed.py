@@ -83,10 +83,21 @@ class FeedPlan:
         return scan.header_table(self.candidates, self.landing.lines, self.contract)
 
     # --- rows --------------------------------------------------------------------------
+    @cached_property
+    def parse_lines(self) -> DataFrame:
+        """The lines to parse, spread over at least the cluster's default parallelism: a large
+        input already has that many splits, while a few big row groups would otherwise leave
+        the CPU-heavy parse to a few tasks."""
+        lines = self.landing.lines
+        parallelism = lines.sparkSession.sparkContext.defaultParallelism
+        if lines.rdd.getNumPartitions() < parallelism:
+            lines = lines.repartition(parallelism)
+        return lines
+
     @cached_property
     def scanned(self) -> DataFrame:
         """csv_scan rows: raw cells bound by header name, `extra` for overlong rows."""
-        return scan.scan_rows(self.landing.lines, self.headers, self.contract, self._join)
+        return scan.scan_rows(self.parse_lines, self.headers, self.contract, self._join)
 
     @cached_property
     def tokened(self) -> DataFrame:
@@ -105,7 +116,9 @@ class FeedPlan:
         validation, so they are persisted once (memory, spilling to disk). This also keeps the
         optimizer from copying the parsing expressions into every filter pushed below it."""
         filled = conform.fill_absent_columns(self.coerced, self.contract)
-        marked = conform.mark_invalid_keys(filled, self.contract)
+        marked = conform.mark_invalid_keys(filled, self.contract).select(
+            "file_id", "line_no", "line", *self.contract.names, "extra", "frac", "reason", "dropped"
+        )
         return marked.persist(StorageLevel.MEMORY_AND_DISK)
 
     # --- per-file checks ---------------------------------------------------------------
