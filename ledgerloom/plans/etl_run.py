@@ -75,10 +75,10 @@ def run_once(spark: SparkSession, landing_root: str, warehouse_root: str, zone:
             plan.transformed.join(plan.files.select("file_id", day.alias("landing_day")), "file_id"),
             plan.daily.join(plan.files.select("file_id", day.alias("landing_day")), "file_id"),
         )
-        verdict = plan.validation.select("loadable", "reason").collect()[0]
+        check = plan.validation.select("loadable", "reason").collect()[0]
         metrics = run_metrics_of(plan).collect()[0]
-        if not verdict.loadable:
-            entry.update(outcome="failed", reason=verdict.reason)
+        if not check.loadable:
+            entry.update(outcome="failed", reason=check.reason)
         elif batch_id is not None and wh.loaded_batch_ids().filter(F.col("batch_id") == batch_id).limit(1).count():
             entry.update(outcome="replay")
         else:

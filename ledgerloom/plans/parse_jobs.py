@@ -174,7 +174,7 @@ def batch_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def not_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file that parses: nulls each required stored column would receive, and the verdict."""
+    """Per file that parses: nulls each required stored column would receive, and whether it passes."""
     p = plan_for(spark, tables_dir)
     checks = p.file_checks.select(
         "file_id", "null_sale_date", "null_product_id", "null_quantity", "null_price"

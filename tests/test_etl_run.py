@@ -21,6 +21,7 @@ def write(root, zone, path, text, when):
 
 
 def test_run_once_picks_newest_and_replays_nothing(spark):
+    # A made-up landing zone with three files.
     root = tempfile.mkdtemp(prefix="landing-")
     day = dt.datetime(2025, 3, 1, 18, 0, 0)
     write(root, "z1", "incoming/sales_2025-03-01.csv", "date,product_id,quantity,price\n2025-03-01,P1,2,1.50\n", day)
