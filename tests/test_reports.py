@@ -31,3 +31,25 @@ def test_validation_reasons_cover_run_metrics(spark, tables_dir):
     j = m.join(v, "file_id")
     assert j.filter(F.col("loadable") & (F.col("rows_inserted") != F.col("rows_kept"))).count() == 0
     assert j.filter(~F.col("loadable") & (F.col("rows_inserted") != 0)).count() == 0
+
+
+def test_replayed_batch_load_agrees_with_run_outcomes(spark, tables_dir):
+    from ledgerloom.plans import schedule_jobs
+
+    log = {r.run_id: (r.file_id, r.loaded, r.rows_added) for r in load_jobs.replayed_batch_load(spark, tables_dir).collect()}
+    out = {
+        r.run_id: (r.file_id, r.outcome == "loaded", r.rows_added)
+        for r in schedule_jobs.run_outcome_report(spark, tables_dir).collect()
+    }
+    assert log == out
+
+
+def test_full_backfill_keeps_stored_rows_and_grows_ids(spark, tables_dir):
+    stored = spark.read.parquet(f"{tables_dir}/clean_rows.parquet")
+    after = load_jobs.full_backfill(spark, tables_dir)
+    assert stored.exceptAll(after).count() == 0
+    new = after.join(stored.select("id"), "id", "left_anti")
+    max_stored = stored.agg(F.max("id")).collect()[0][0]
+    assert new.agg(F.min("id")).collect()[0][0] == max_stored + 1
+    assert after.select("id").distinct().count() == after.count()
+    assert new.count() == load_jobs.append_rows(spark, tables_dir).count()
