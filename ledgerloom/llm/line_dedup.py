@@ -2,8 +2,8 @@
 
 A line is the set of its words, ordered from rare to frequent. Two sets with a Jaccard similarity
 of 0.8 must share one of the first fifth of these words, so only lines with such a word in common
-meet. Bounds from their lengths, from the word's positions, and from the differing bits of a small
-bitmap of each set then drop nearly every pair before the words themselves are compared.
+meet. Bounds from their lengths, from the word's positions, and from a small bitmap of their rarest
+words then drop nearly every pair before the words themselves are compared.
 
 Lines with equal sets are one set for the join. Where very many different lines share a word (the
 lines of a document that was copied with small changes), they are first held against the earliest
@@ -27,69 +27,92 @@ SPACES = r"[\x20\x09-\x0D]+"
 # place only changes the order of words, which any two lines have in common, not the result.
 PLACES = 1 << 18
 CROWD = 64
+HEAD = 16
 
 
 def _frequencies(docs: DataFrame) -> Column:
-    """For each place of the hashed words of all texts, how frequent they are: a byte on a
-    logarithmic scale. The driver gets PLACES counts at most."""
+    """For each place of the hashed words of all texts, how frequent they are, on a logarithmic
+    scale. The driver gets PLACES counts at most."""
     word = docs.select(F.explode(F.split("text", SPACES)).alias("w"))
-    level = F.least(F.floor(4 * F.log2(F.count("*") + 1)), F.lit(127)).cast("int")
-    levels = bytearray(PLACES)
+    level = F.floor(4 * F.log2(F.count("*") + 1)).cast("int")
+    levels = [0] * PLACES
     for row in word.groupBy(F.pmod(F.xxhash64("w"), F.lit(PLACES)).alias("place")).agg(level.alias("level")).toLocalIterator():
         levels[row["place"]] = row["level"]
-    return F.lit(bytes(levels))
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<int>")  # a constant once planned
 
 
-def _word_sets(docs: DataFrame, threshold: float) -> DataFrame:
-    """Every line with a word: its place, ordered words as numbers, bitmap, and first words."""
-    frequencies = _frequencies(docs)
-
-    def number(word: Column) -> Column:
-        code = F.xxhash64(word)
-        level = F.ascii(F.substring(frequencies, F.pmod(code, F.lit(PLACES)).cast("int") + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("long"), 32).bitwiseOR(
-            code.bitwiseAND(F.lit(0xFFFFFFFF)))
-
-    def mark(bits: Column, code: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
-        high = F.shiftright(code, 6).bitwiseAND(1) == 1
-        return F.struct(F.when(high, bits["b0"]).otherwise(bits["b0"].bitwiseOR(bit)).alias("b0"),
-                        F.when(high, bits["b1"].bitwiseOR(bit)).otherwise(bits["b1"]).alias("b1"))
-
-    zero = F.lit(0).cast("long")
-    n = F.size("words")
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line with a word, and its words as they stand."""
+    line = F.btrim("line", F.lit(" \t\n\x0b\x0c\r"))
     return (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("doc_id", "line_no", F.sort_array(F.array_distinct(F.transform(
-            F.filter(F.split("line", SPACES), lambda w: w != ""), number))).alias("words"))
-        .filter(n > 0)
-        .withColumn("bits", F.aggregate("words", F.struct(zero.alias("b0"), zero.alias("b1")), mark))
-        .select("doc_id", "line_no", "words", n.alias("n"), "bits.b0", "bits.b1",
-                F.xxhash64("words").alias("k0"), F.xxhash64(F.lit(1), "words").alias("k1"),
-                F.slice("words", 1, n - F.ceil(n * threshold - 1e-9).cast("int") + 1).alias("first"))
+        .select("doc_id", "line_no", line.alias("line")).filter("line <> ''")
+        .select("doc_id", "line_no", F.split("line", SPACES).alias("words"))
     )
 
 
-def _similar(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
-    """The later lines (doc_id, line_no) of those pairs whose word sets are similar enough."""
-    pairs = stored(pairs.distinct(), "line-pairs")
-    ends = pairs.select("place").unionByName(pairs.select(F.col("early").alias("place"))).distinct()
-    held = possible_hits(words.select(F.struct("doc_id", "line_no").alias("place"), "words"), "place",
-                         bloom_filter(ends, "place"), "_maybe").filter("_maybe").drop("_maybe")
-    sides = pairs.join(held, "place").join(held.select(F.col("place").alias("early"), F.col("words").alias("others")), "early")
-    common = F.size(F.array_intersect("words", "others"))
-    return sides.filter(common >= threshold * (F.size("words") + F.size("others") - common) - 1e-9).select("place").distinct()
+def _ordered_sets(docs: DataFrame, threshold: float) -> DataFrame:
+    """For every line with a word: the hash of its word set, its size n, its first (rarest) words
+    as numbers in order, and a bitmap and the last of its HEAD first words (or more, if `first` has)."""
+    levels = _frequencies(docs)
+    codes = F.array_distinct(F.transform("words", lambda w: F.xxhash64(w)))
+    in_order = F.sort_array(F.transform(codes, lambda c: F.shiftleft(
+        F.get(levels, F.pmod(c, F.lit(PLACES)).cast("int")).cast("long"), 48).bitwiseOR(F.shiftrightunsigned(c, 16))))
+    n = F.size("codes")
+    prefix = n - F.ceil(n * threshold - 1e-9).cast("int") + 1
+    bit = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    half = lambda i: F.aggregate("head", F.lit(0).cast("long"), lambda bits, code: F.when(
+        F.shiftright(code, 6).bitwiseAND(1) == i, bits.bitwiseOR(bit(code))).otherwise(bits))
+    return (
+        _lines(docs).select("doc_id", "line_no", in_order.alias("codes"))
+        .select("doc_id", "line_no", n.alias("n"), F.xxhash64("codes").alias("key"),
+                F.slice("codes", 1, prefix).alias("first"), F.slice("codes", 1, F.greatest(prefix, F.lit(HEAD))).alias("head"))
+        .withColumns({"bits0": half(0), "bits1": half(1), "last": F.element_at("head", -1)}).drop("head")
+    )
 
 
-def _may_match(a: str, b: str, threshold: float) -> Column:
+def _may_match(threshold: float) -> Column:
     """False only for pairs that can't reach the threshold, by lengths, positions and bitmaps."""
-    x, y = lambda c: F.col(f"{a}.{c}"), lambda c: F.col(f"{b}.{c}")
-    total = x("n") + y("n")
-    need = threshold / (1 + threshold) * total - 1e-9
-    apart = F.bit_count(x("b0").bitwiseXOR(y("b0"))) + F.bit_count(x("b1").bitwiseXOR(y("b1")))
-    # The shared word and what follows it on both sides; earlier words may be shared, too.
-    after = F.least(x("n") - x("at"), y("n") - y("at")) + F.least(x("at"), y("at"))
-    return (F.least(x("n"), y("n")) >= threshold * F.greatest(x("n"), y("n")) - 1e-9) & (after >= need) & (apart <= total - 2 * need)
+    x, y = lambda c: F.col(f"x.{c}"), lambda c: F.col(f"y.{c}")
+    need = threshold / (1 + threshold) * (x("n") + y("n")) - 1e-9
+    # At most the words before the shared one on both sides, and those from it on, are common.
+    placed = F.least(x("at"), y("at")) + F.least(x("n") - x("at"), y("n") - y("at"))
+    # Of the side whose marked words end earlier, those absent from the other's marked words are
+    # absent from all of its words.
+    absent = lambda a, b: reduce(lambda n, c: n + F.bit_count(a(c).bitwiseAND(F.bitwise_not(b(c)))), ("bits0", "bits1"), F.lit(0))
+    marked = F.when(x("last") <= y("last"), x("n") - absent(x, y)).otherwise(y("n") - absent(y, x))
+    lengths = F.least(x("n"), y("n")) >= threshold * F.greatest(x("n"), y("n")) - 1e-9
+    return lengths & (placed >= need) & (marked >= need)
+
+
+def _least_shared(threshold: float) -> Column:
+    """How many of their first words two similar lines have in common at least: what the words after
+    them can't make up for. Only for lines whose marked words are the first ones, else 1."""
+    x, y = lambda c: F.col(f"x.{c}"), lambda c: F.col(f"y.{c}")
+    first = lambda side: side("n") - F.ceil(side("n") * threshold - 1e-9) + 1
+    rest = F.when(x("last") <= y("last"), x("n") - first(x)).otherwise(y("n") - first(y))
+    need = threshold / (1 + threshold) * (x("n") + y("n")) - 1e-9
+    return F.when(F.least(first(x), first(y)) >= HEAD, need - rest).otherwise(1.0)
+
+
+LATER = "(x.doc_id > y.doc_id or x.doc_id = y.doc_id and x.line_no > y.line_no)"
+
+
+def _confirmed(x: DataFrame, y: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """The lines (doc_id, line_no) of `x` that are similar to an earlier line of `y` with which they
+    share one of their first words. The words come from the texts again, for these lines only."""
+    pairs = x.alias("x").join(y.alias("y"), "word").filter(LATER).filter(_may_match(threshold)).groupBy(
+        F.struct("x.doc_id", "x.line_no").alias("place"), F.struct("y.doc_id", "y.line_no").alias("early")
+    ).agg(F.count("*").alias("shared"), F.first(_least_shared(threshold)).alias("least"))
+    pairs = stored((pairs.filter("shared >= least") if y is x else pairs).select("place", "early"), "line-pairs")
+    ends = pairs.select("place").unionByName(pairs.select(F.col("early").alias("place"))).distinct()
+    lines = possible_hits(_lines(docs).withColumn("place", F.struct("doc_id", "line_no")), "place",
+                          bloom_filter(ends, "place"), "_maybe").filter("_maybe")
+    lines = stored(lines.select("place", F.array_distinct(F.transform("words", lambda w: F.xxhash64(w))).alias("words")), "compared-lines")
+    sides = pairs.join(lines, "place").join(lines.select(F.col("place").alias("early"), F.col("words").alias("others")), "early")
+    common = F.size(F.array_intersect("words", "others"))
+    near = common >= threshold * (F.size("words") + F.size("others") - common) - 1e-9
+    return stored(sides.filter(near).select("place.*").distinct(), "repeated-lines")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -101,36 +124,33 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     returned. Rows that repeat a doc_id with the same text count as one document.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
-    lines = stored(_word_sets(docs, threshold), "word-sets")
-    place = F.struct("doc_id", "line_no").alias("place")
-    sets = lines.groupBy("k0", "k1").agg(F.min(F.struct("doc_id", "line_no", "n", "b0", "b1", "first")).alias("s"))
-    sets = stored(sets.select("k0", "k1", F.struct("s.doc_id", "s.line_no").alias("place"), "s.n", "s.b0", "s.b1", "s.first"), "first-lines")
-    entries = sets.select("place", "n", "b0", "b1", F.posexplode("first").alias("at", "word"))
-    words_of = lines.select("doc_id", "line_no", "words")
+    lines = stored(_ordered_sets(docs, threshold), "word-sets")
+    same = ["key", "n", "last"]
+    firsts = stored(lines.groupBy(*same).agg(F.min(F.struct("doc_id", "line_no")).alias("p")).select(*same, "p.*"), "first-lines")
+    place = ["doc_id", "line_no"]
+    sets = stored(lines.join(firsts, [*same, *place], "left_semi").select(*place, "n", "bits0", "bits1", "last", "first").distinct(), "distinct-lines")
+    entries = sets.select(*place, "n", "bits0", "bits1", "last", F.posexplode("first").alias("at", "word"))
 
     removed: list[DataFrame] = []
-    active = entries
-    while True:  # hold crowds against their earliest line, as long as that removes many
-        crowds = active.groupBy("word").agg(F.count("*").alias("c"), F.min(F.struct("place", "n", "b0", "b1", "at")).alias("e"))
-        crowds = stored(crowds.filter(F.col("c") > CROWD).select("word", "c", "e.*"), "crowds")
-        waiting = crowds.agg(F.sum("c")).first()[0]
-        if not waiting:
+    crowded = stored(entries.groupBy("word").count().filter(F.col("count") > CROWD).select("word"), "crowded-words")
+    crowds = stored(entries.join(crowded, "word", "left_semi"), "crowds")
+    waiting = crowds.count()
+    while waiting:  # hold crowds against their earliest line, as long as that removes many
+        leader = F.min(F.struct(*place, "n", "bits0", "bits1", "last", "at")).alias("e")
+        removed.append(_confirmed(crowds, crowds.groupBy("word").agg(leader).select("word", "e.*"), docs, threshold))
+        crowds = stored(crowds.join(removed[-1], place, "left_anti"), "crowds")
+        before, waiting = waiting, crowds.count()
+        if before - waiting < before / 10:
             break
-        pairs = active.alias("x").join(crowds.alias("y"), "word").filter("x.place > y.place").filter(_may_match("x", "y", threshold))
-        gone = stored(_similar(pairs.select("x.place", F.col("y.place").alias("early")), words_of, threshold), "repeated-lines")
-        removed.append(gone)
-        active = active.join(gone, "place", "left_anti")
-        if gone.count() * 20 < waiting:
-            break
-    pairs = active.alias("x").join(active.alias("y"), "word").filter("x.place > y.place").filter(_may_match("x", "y", threshold))
-    removed.append(_similar(pairs.select("x.place", F.col("y.place").alias("early")), words_of, threshold))
-    near = reduce(DataFrame.unionByName, removed).distinct().withColumn("_near", F.lit(True))
+    rest = entries
+    for gone in removed:
+        rest = rest.join(gone, place, "left_anti")
+    removed.append(_confirmed(rest, rest, docs, threshold))
 
-    judged = sets.select("k0", "k1", "place").join(near, "place", "left")
-    return (
-        lines.select("doc_id", "line_no", "k0", "k1").join(judged, ["k0", "k1"])
-        .filter((F.struct("doc_id", "line_no") != F.col("place")) | F.col("_near")).select("doc_id", "line_no").distinct()
-    )
+    near = reduce(DataFrame.unionByName, removed).distinct().withColumn("_near", F.lit(True))
+    judged = firsts.join(near, place, "left").withColumnsRenamed({"doc_id": "_doc", "line_no": "_line"})
+    first = (F.col("doc_id") == F.col("_doc")) & (F.col("line_no") == F.col("_line"))
+    return lines.select(*place, *same).join(judged, same).filter(~first | F.col("_near")).select(*place).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
