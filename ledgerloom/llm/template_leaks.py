@@ -45,7 +45,7 @@ class Templates:
 
     def __init__(self):
         self._known: dict[str, int] = {}
-        self._forms: list[tuple[int, int, bool, bool, bool]] = []
+        self._forms = np.zeros(4096, dtype=[("first", "u8"), ("inside", "u8"), ("ends", "?"), ("number", "?"), ("unit", "?")])
 
     def _learn(self, word: str) -> int:
         bare = word.strip(_EDGES)
@@ -54,9 +54,11 @@ class Templates:
         name = not number and bare[:1].isupper() and bare[:1] != bare[:1].lower()
         code = lambda s: xxhash.xxh64_intdigest(s.encode("utf-8", "surrogatepass"))
         form = code("<number>") if number else code("w" + plain)
-        self._forms.append((form, code("<name>") if name else form, word.rstrip("\"'”’)»")[-1:] in tuple(".!?:"), number, unit))
-        self._known[word] = len(self._known)
-        return len(self._known) - 1
+        i = self._known[word] = len(self._known)
+        if i == len(self._forms):
+            self._forms = np.concatenate([self._forms, np.zeros_like(self._forms)])
+        self._forms[i] = (form, code("<name>") if name else form, word.rstrip("\"'”’)»")[-1:] in tuple(".!?:"), number, unit)
+        return i
 
     def words(self, text: str | None) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The words of a text, their template codes, and which of them are slots."""
@@ -67,9 +69,8 @@ class Templates:
         ids = [known[w] if w in known else learn(w) for w in words]
         if not ids:
             return words, np.empty(0, np.uint64), np.empty(0, bool)
-        forms = [self._forms[i] for i in ids]
-        first, inside, ends, number, unit = (np.array(c, dtype=t) for c, t in
-                                             zip(zip(*forms), (np.uint64, np.uint64, bool, bool, bool)))
+        forms = self._forms[np.array(ids)]
+        first, inside, ends, number, unit = (forms[c] for c in forms.dtype.names)
         opens = np.concatenate([[True], ends[:-1]])  # a capital at the start of a sentence isn't a name
         measured = unit & np.concatenate([[False], number[:-1]])
         codes = np.where(opens, first, inside)
