@@ -13,7 +13,12 @@ from ledgerloom.sinks.work import shared_dir
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` as Parquet in a new shared folder and return it as read back."""
+    """Write `df` as Parquet in a new shared folder and return it as read back.
+
+    Spark deletes a finished plan's shuffle files when the JVM collects the plan. Asking for that
+    here keeps the shuffles of many steps from adding up on the executors' disks.
+    """
     path = shared_dir(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
