@@ -99,6 +99,9 @@ ROW_TABLE_SCHEMA = T.StructType(
         T.StructField("sale_month", T.StringType(), True),
     ]
 )
+# The columns that come from the feed, and the contract field that fills each; the table gives out
+# ids and computes revenue itself.
+ROW_TABLE_SOURCES = {"sale_date": "date", "product_id": "product_id", "quantity": "quantity", "price": "price"}
 ROW_TABLE_COLUMNS = ["id", "sale_date", "product_id", "quantity", "price", "revenue"]
 
 TOTALS_TABLE_SCHEMA = T.StructType(

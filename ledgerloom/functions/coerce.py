@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional white space, optional sign, digits with an optional '.'
 # and digits (or '.' and digits), an optional exponent, optional white space.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 # A full ISO date, optionally with a time of day, after surrounding white space is removed.
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
@@ -24,7 +24,7 @@ LONG_MAX = 2**63 - 1
 # White space removed around cells before parsing (the characters of the \s class).
 SPACE_CHARS = " \t\n\x0b\f\r"
 # A plain integer that fits 64 bits without further checks: the common quantity.
-PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}\z"
 
 
 def strip_space(cell: Column) -> Column:
@@ -67,12 +67,15 @@ def staged_timestamp(name: str) -> Column:
 
 
 def staged_fractional(name: str) -> Column:
-    """True when the cell is a number with a fractional part (2.5, 1e-3).
-
-    Plain integers never are. Otherwise the exact decimal catches fractions down to 1e-18 and
-    the double catches smaller ones."""
-    num, dec, dbl = F.col(f"_num_{name}"), F.col(f"_dec_{name}"), F.col(f"_dbl_{name}")
-    frac = (dec.isNotNull() & ((dec % 1) != 0)) | (dbl.isNotNull() & ((dbl % F.lit(1.0)) != 0))
+    """True when the cell is a number with a fractional part (2.5, 1e-3), decided from its digits:
+    some digit other than 0 stands behind the decimal point once the exponent has moved it."""
+    s, num = F.col(f"_s_{name}"), F.col(f"_num_{name}")
+    digits = F.regexp_replace(F.regexp_replace(s, "[eE].*", ""), "[^0-9]", "")
+    kept = F.rtrim(digits, F.lit("0"))
+    written = F.regexp_extract(s, r"[eE]([+-]?\d+)", 1)
+    huge = F.when(written.startswith("-"), -(1 << 30)).otherwise(F.when(written == "", 0).otherwise(1 << 30))
+    places = F.length(F.regexp_extract(s, r"\.(\d+)", 1)) - F.coalesce(written.try_cast("int"), huge)
+    frac = (kept != "") & (places.cast("long") > F.length(digits) - F.length(kept))
     return F.when(F.col(f"_int_{name}"), F.lit(False)).otherwise(F.coalesce(num & frac, F.lit(False)))
 
 
@@ -80,10 +83,10 @@ def staged_integer(name: str) -> Column:
     """bigint of a whole-number cell (3.0 -> 3, 1e2 -> 100, +4 -> 4); null for text, fractions
     and values beyond 64 bits."""
     num, dec = F.col(f"_num_{name}"), F.col(f"_dec_{name}")
-    whole = dec.isNotNull() & ((dec % 1) == 0)
+    whole = dec.isNotNull() & ~staged_fractional(name)
     in_range = (dec >= F.lit(LONG_MIN).cast("decimal(38,0)")) & (dec <= F.lit(LONG_MAX).cast("decimal(38,0)"))
-    return F.when(F.col(f"_int_{name}"), F.col(f"_s_{name}").cast("long")).when(
-        num & whole & in_range, dec.cast("long")
+    return F.when(F.col(f"_int_{name}"), F.col(f"_s_{name}").try_cast("long")).when(
+        num & whole & in_range, dec.try_cast("long")
     )
 
 

@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def fold_text(s: str | None) -> str | None:
-    """Strip surrounding white space, apply Unicode compatibility normalization (NFKC), and
-    upper-case."""
-    if s is None:
-        return None
-    return unicodedata.normalize("NFKC", s.strip()).upper()
-
-
 def fold_product_id(ids: Column) -> Column:
-    """Vectorised fold_text as a pandas UDF (Spark has no built-in Unicode normalization).
+    """Strip white space, apply Unicode compatibility normalization (NFKC) and upper-case, as a
+    pandas UDF, since Spark has no built-in normalization.
 
     The UDF body is defined here, inside the call, so it is shipped to the Python workers by
     value and needs nothing but the standard library there."""

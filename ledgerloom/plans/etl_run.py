@@ -68,7 +68,7 @@ def run_once(spark: SparkSession, landing_root: str, warehouse_root: str, zone:
         .filter(F.col("file_id") == F.lit(chosen["file_id"]))
         .persist()
     )
-    plan = FeedPlan(landing_from_rows(rows), contract)
+    plan = FeedPlan(landing_from_rows(rows), contract, parse_once=True)
     try:
         day = F.to_date("modified_at")
         wh.write_snapshots(
@@ -88,7 +88,6 @@ def run_once(spark: SparkSession, landing_root: str, warehouse_root: str, zone:
             loader.load(plan, wh, loads, ["modified_at", "path", "file_id"])
             entry.update(outcome="loaded", rows_added=metrics.rows_kept, keys_upserted=metrics.groups)
     finally:
-        plan.release()
         rows.unpersist()
     _log(spark, wh, entry)
     return entry

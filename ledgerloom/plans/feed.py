@@ -5,8 +5,8 @@ row per file version seen in the landing zones, and `lines` (file_id, line_no, l
 of every non-empty file. The plan builds each derived DataFrame lazily and once, so one job
 that needs several of them shares the same plan nodes (and Spark can reuse their exchanges).
 
-Every step is a built-in expression, a partially aggregated group-by, or a join against a
-per-file table whose size is checked before it is broadcast. A file's lines are never gathered
+Every step is a built-in expression, a partially aggregated group-by, or a join with a per-file
+table, for which adaptive execution picks the strategy. A file's lines are never gathered
 into one task, so one huge file does not serialise the job.
 """
 
@@ -15,14 +15,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.contract import SALES_CONTRACT, FeedContract
 from ledgerloom.functions import storage
 from ledgerloom.operators import conform, scan
-from ledgerloom.operators.joins import BROADCAST_ROW_LIMIT, join_checked
+from ledgerloom.sinks.work import shared_dir
 from ledgerloom.sources.tables import read_table
 
 # Landing order of batches: modification time, then path, then file id.
@@ -44,30 +43,20 @@ class Landing:
 
 
 class FeedPlan:
-    def __init__(self, landing: Landing, contract: FeedContract = SALES_CONTRACT,
-                 broadcast_limit: int = BROADCAST_ROW_LIMIT):
+    """`parse_once`: write the parsed rows to shared storage on first use. Jobs that need them many
+    times (the loads) ask for it; the others read the feed as it is at each call."""
+
+    def __init__(self, landing: Landing, contract: FeedContract = SALES_CONTRACT, parse_once: bool = False):
         self.landing = landing
         self.contract = contract
-        self.broadcast_limit = broadcast_limit
-        self._persisted: list[DataFrame] = []
+        self.parse_once = parse_once
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, root: str, contract: FeedContract | None = None) -> "FeedPlan":
+    def from_tables(cls, spark: SparkSession, root: str, contract: FeedContract | None = None,
+                    parse_once: bool = False) -> "FeedPlan":
         if contract is None:
             contract = FeedContract.from_table(read_table(spark, root, "feed_contract"))
-        return cls(Landing.from_tables(spark, root), contract)
-
-    def release(self) -> None:
-        """Drop what this plan persisted: the parsed rows and the small join sides (call when a
-        job is done with the plan)."""
-        if "marked" in self.__dict__:
-            self.__dict__["marked"].unpersist()
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
-    def _join(self, big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
-        return join_checked(big, small, on, how, self.broadcast_limit, self._persisted)
+        return cls(Landing.from_tables(spark, root), contract, parse_once)
 
     # --- files -------------------------------------------------------------------------
     @cached_property
@@ -83,21 +72,10 @@ class FeedPlan:
         return scan.header_table(self.candidates, self.landing.lines, self.contract)
 
     # --- rows --------------------------------------------------------------------------
-    @cached_property
-    def parse_lines(self) -> DataFrame:
-        """The lines to parse, spread over at least the cluster's default parallelism: a large
-        input already has that many splits, while a few big row groups would otherwise leave
-        the CPU-heavy parse to a few tasks."""
-        lines = self.landing.lines
-        parallelism = lines.sparkSession.sparkContext.defaultParallelism
-        if lines.rdd.getNumPartitions() < parallelism:
-            lines = lines.repartition(parallelism)
-        return lines
-
     @cached_property
     def scanned(self) -> DataFrame:
         """csv_scan rows: raw cells bound by header name, `extra` for overlong rows."""
-        return scan.scan_rows(self.parse_lines, self.headers, self.contract, self._join)
+        return scan.scan_rows(self.landing.lines, self.headers, self.contract)
 
     @cached_property
     def tokened(self) -> DataFrame:
@@ -110,16 +88,16 @@ class FeedPlan:
 
     @cached_property
     def marked(self) -> DataFrame:
-        """Coerced rows with defaults for absent columns, `dropped` and its `reason`.
-
-        The parsed rows feed the file checks, the cleaned rows, the aggregates and the
-        validation, so they are persisted once (memory, spilling to disk). This also keeps the
-        optimizer from copying the parsing expressions into every filter pushed below it."""
+        """Coerced rows with defaults for absent columns, `dropped` and its `reason`."""
         filled = conform.fill_absent_columns(self.coerced, self.contract)
         marked = conform.mark_invalid_keys(filled, self.contract).select(
             "file_id", "line_no", "line", *self.contract.names, "extra", "frac", "reason", "dropped"
         )
-        return marked.persist(StorageLevel.MEMORY_AND_DISK)
+        if not self.parse_once:
+            return marked
+        path = shared_dir(marked.sparkSession, "parsed-feed")
+        marked.write.parquet(path)
+        return marked.sparkSession.read.schema(marked.schema).parquet(path)
 
     # --- per-file checks ---------------------------------------------------------------
     @cached_property
@@ -163,7 +141,7 @@ class FeedPlan:
     def clean(self) -> DataFrame:
         """clean_table: kept rows of files that parse, contract columns in order."""
         kept = self.marked.filter(~F.col("dropped"))
-        kept = self._join(kept, self.failed_files.select("file_id"), "file_id", "left_anti")
+        kept = kept.join(self.failed_files.select("file_id"), "file_id", "left_anti")
         return kept.select("file_id", "line_no", *self.contract.names)
 
     @cached_property
@@ -178,13 +156,19 @@ class FeedPlan:
         """daily_product_agg: per file, sale day and product, units and double revenue.
 
         A sum over only nulls is 0 (units) and 0.0 (revenue)."""
-        rows = self.transformed.withColumn("sale_date", F.to_date("date"))
-        return rows.groupBy("file_id", "sale_date", "product_id").agg(
+        # One pass over all lines: the groups also carry whether their file fails. Dropped rows
+        # lack a key, so they form groups of their own.
+        revenue = F.col("quantity").cast("double") * F.col("price")
+        groups = self.marked.groupBy("file_id", F.to_date("date").alias("sale_date"), "product_id").agg(
             F.when(F.count("quantity") == 0, F.lit(0).cast("long"))
             .otherwise(F.try_sum("quantity"))
             .alias("total_qty"),
-            F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
+            F.coalesce(F.sum(revenue), F.lit(0.0)).alias("total_revenue"),
+            F.max("dropped").alias("_dropped"),
+            F.max(F.col("extra") | F.col("frac")).alias("_bad"),
         )
+        failed = F.max("_bad").over(Window.partitionBy("file_id"))
+        return groups.withColumn("_failed", failed).filter("not _failed and not _dropped").drop("_failed", "_bad", "_dropped")
 
     @cached_property
     def stored(self) -> DataFrame:
@@ -252,7 +236,7 @@ class FeedPlan:
     @cached_property
     def appendable(self) -> DataFrame:
         """Stored rows of loadable files, as they would be appended to the row table."""
-        rows = self._join(self.stored, self.loadable_files.select("file_id"), "file_id", "left_semi")
+        rows = self.stored.join(self.loadable_files.select("file_id"), "file_id", "left_semi")
         return rows.select(
             "file_id", "line_no", "sale_date", "product_id", "quantity", "price", "revenue"
         )
@@ -261,7 +245,7 @@ class FeedPlan:
     def updates(self) -> DataFrame:
         """Per loadable file, its daily totals with revenue rounded to cents, and its landing
         order columns: the updates an upsert applies file by file."""
-        upd = self._join(self.daily, self.loadable_files, "file_id", "inner")
+        upd = self.daily.join(self.loadable_files, "file_id", "inner")
         return upd.select(
             "file_id", "modified_at", "path", "sale_date", "product_id", "total_qty",
             storage.to_cents(F.col("total_revenue"), 14).alias("total_revenue"),

@@ -42,7 +42,7 @@ def appended_rows(wh: Warehouse) -> DataFrame:
 
 def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every kept row of each loadable batch to the row table; returns the new rows."""
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     wh = seeded_warehouse(spark, tables_dir, "append_rows", totals=False)
     loads = loader.file_loads(plan)
     rows = loader.with_surrogate_ids(loader.rows_to_append(plan, loads, wh), LANDING_ORDER, wh)
@@ -52,17 +52,16 @@ def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("file_id").alias("source_file_id"), F.col("line_no").alias("source_line_no"),
         )
     )
-    plan.release()
     return appended_rows(wh)
 
 
 def surrogate_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The id each appended row receives: growing, unique, reproducible, after the stored ids."""
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     stored_max = read_table(spark, tables_dir, "clean_rows").agg(F.max("id")).collect()[0][0] or 0
     from ledgerloom.operators.ids import number_rows
 
-    rows = plan._join(plan.appendable, plan.loadable_files.select("file_id", "modified_at", "path"), "file_id")
+    rows = plan.appendable.join(plan.loadable_files.select("file_id", "modified_at", "path"), "file_id")
     numbered = number_rows(rows, [*LANDING_ORDER, *loader.ROW_ORDER], int(stored_max))
     return numbered.select("file_id", "line_no", "id")
 
@@ -70,16 +69,15 @@ def surrogate_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 def full_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every loadable candidate file of every zone, in landing order, in one job; returns
     the whole row table afterwards."""
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     wh = seeded_warehouse(spark, tables_dir, "full_backfill", totals=True)
     loader.load(plan, wh, loader.file_loads(plan), LANDING_ORDER)
-    plan.release()
     return wh.rows().select(*ROW_TABLE_COLUMNS)
 
 
 def all_batches_daily_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and stored revenue per day and product over all loadable batches together."""
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     return plan.appendable.groupBy("sale_date", "product_id").agg(
         F.sum(F.col("quantity").cast("long")).alias("total_qty"),
         F.sum("revenue").alias("total_revenue"),
@@ -89,18 +87,17 @@ def all_batches_daily_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each loadable batch's daily totals into the aggregate table in landing order,
     replacing totals per key; returns the aggregate table afterwards."""
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     wh = seeded_warehouse(spark, tables_dir, "upsert_aggregates", rows=False)
     updates = plan.updates
     latest = last_writer_wins(updates, TOTALS_KEY, LANDING_ORDER, ["total_qty", "total_revenue"])
     wh.upsert_totals(latest)
-    plan.release()
     return wh.totals().select(*TOTALS_TABLE_COLUMNS)
 
 
 def upsert_in_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The aggregate table after all upserts, computed without writing (for comparisons)."""
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     stored = read_table(spark, tables_dir, "daily_totals").select(*TOTALS_TABLE_COLUMNS)
     latest = last_writer_wins(plan.updates, TOTALS_KEY, LANDING_ORDER, ["total_qty", "total_revenue"])
     return apply_upserts(stored, latest, TOTALS_KEY)
@@ -108,7 +105,7 @@ def upsert_in_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_overwrite_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every daily total a later batch replaced, with its old and new values."""
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     stored = read_table(spark, tables_dir, "daily_totals").select(*TOTALS_TABLE_COLUMNS)
     rep = overwritten_values(stored, plan.updates, TOTALS_KEY, LANDING_ORDER, ["total_qty", "total_revenue"])
     return rep.select(
@@ -133,37 +130,35 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _with_landing_day(plan: FeedPlan, df: DataFrame) -> DataFrame:
     days = plan.candidates.select("file_id", F.to_date("modified_at").alias("landing_day"))
-    return plan._join(df, days, "file_id")
+    return df.join(days, "file_id")
 
 
 def parquet_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each batch's cleaned and aggregate snapshots (twice: the second write replaces the
     first); returns the cleaned snapshots read back."""
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     wh = Warehouse(spark, shared_dir(spark, "parquet_snapshot"))
     cleaned = _with_landing_day(plan, plan.transformed)
     aggregate = _with_landing_day(plan, plan.daily)
     for _ in range(2):
         wh.write_snapshots(cleaned, aggregate)
-    plan.release()
     return wh.cleaned_snapshots().drop("landing_day")
 
 
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine every data row dropped during cleaning, with its raw line and the reason."""
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     dropped = plan.marked.filter("dropped").select("file_id", "line_no", "line", "reason")
     dropped = dropped.join(plan.parsed_files, "file_id", "left_semi")
     wh = Warehouse(spark, shared_dir(spark, "rejected_rows"))
     wh.write_quarantine(_with_landing_day(plan, dropped))
-    plan.release()
     return wh.quarantine().drop("landing_day")
 
 
 def revenue_rounding_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of loadable batches where the rounded daily total and the sum of stored row revenue
     disagree."""
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     key = ["file_id", "sale_date", "product_id"]
     agg = plan.updates.select(*key, F.col("total_revenue").alias("agg_revenue"))
     rows = plan.appendable.groupBy(*key).agg(F.sum("revenue").alias("row_revenue"))
@@ -179,7 +174,7 @@ def archive_runs(plan: FeedPlan, runs: DataFrame, wh: Warehouse) -> DataFrame:
         "run_id", "zone", "file_id", archive_name(F.col("started_at"), F.col("path")).alias("archive_name"),
         F.to_date("started_at").alias("archive_day"),
     )
-    lines = plan._join(plan.landing.lines, manifest, "file_id", "inner")
+    lines = plan.landing.lines.join(manifest, "file_id", "inner")
     wh.write_archive(manifest, lines)
     sizes = wh.archived_lines().groupBy("run_id").agg(
         F.sum(F.octet_length("line") + 1).cast("long").alias("n_bytes")
@@ -191,10 +186,9 @@ def archive_runs(plan: FeedPlan, runs: DataFrame, wh: Warehouse) -> DataFrame:
 
 def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An exact, run-time-named copy of every file a run picks; the landed file stays."""
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     wh = Warehouse(spark, shared_dir(spark, "raw_archive"))
     out = archive_runs(plan, read_runs(spark, tables_dir), wh)
-    plan.release()
     return out
 
 
@@ -217,21 +211,19 @@ def run_schedule(plan: FeedPlan, runs: DataFrame, wh: Warehouse) -> DataFrame:
 
 def scheduled_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Execute every scheduler run in order; returns the aggregate table afterwards."""
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     wh = seeded_warehouse(spark, tables_dir, "scheduled_etl_run")
     run_schedule(plan, read_runs(spark, tables_dir), wh)
-    plan.release()
     return wh.totals().select(*TOTALS_TABLE_COLUMNS)
 
 
 def replayed_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: whether it loaded and how many rows it added; a retried or replayed batch id
     adds nothing."""
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     wh = seeded_warehouse(spark, tables_dir, "replayed_batch_load", totals=False)
     wh.create_tables()
     log = run_schedule(plan, read_runs(spark, tables_dir), wh)
-    plan.release()
     return log.select(
         "run_id", "file_id", (F.col("outcome") == "loaded").alias("loaded"), "rows_added"
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.contract import ROW_TABLE_SOURCES
 from ledgerloom.functions.coerce import fractional_flag, stage_cells
 from ledgerloom.operators.drift import schema_drift
 from ledgerloom.plans.feed import FeedPlan
@@ -154,18 +155,8 @@ def load_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_for_load(rows: DataFrame) -> DataFrame:
-    """Rename date to sale_date and drop revenue when present, then select the target columns
-    in order; a missing target column raises instead of taking a default."""
-    if "date" in rows.columns:
-        rows = rows.withColumnRenamed("date", "sale_date")
-    if "revenue" in rows.columns:
-        rows = rows.drop("revenue")
-    target = ["sale_date", "product_id", "quantity", "price"]
-    missing = [c for c in target if c not in rows.columns]
-    if missing:
-        raise ValueError(f"cleaned rows lack target columns {missing}")
-    lineage = [c for c in KEY if c in rows.columns]
-    return rows.select(*lineage, *target)
+    """The columns that a load writes to the row table, in its order, after each row's place."""
+    return rows.select(*KEY, *[F.col(source).alias(column) for column, source in ROW_TABLE_SOURCES.items()])
 
 
 def batch_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:

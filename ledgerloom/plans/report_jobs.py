@@ -40,7 +40,7 @@ def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines whose field count differs from the header's, and blank lines."""
     plan = FeedPlan.from_tables(spark, tables_dir)
     data = plan.landing.lines.filter(F.col("line_no") > 1)
-    rows = plan._join(data, plan.headers.select("file_id", "n_fields"), "file_id", "inner")
+    rows = data.join(plan.headers.select("file_id", "n_fields"), "file_id", "inner")
     fields = F.when(F.col("line") == "", F.lit(0)).otherwise(F.size(split_fields(F.col("line"))))
     rows = rows.withColumn("fields", fields.cast("int"))
     kind = (
@@ -70,7 +70,7 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     files with equal fingerprints hold the same lines in the same order (up to a 2^-128
     collision chance). Partially aggregated, so a huge file never lands in one task."""
     h1 = F.xxhash64(F.col("line_no"), F.col("line")).cast("decimal(20,0)")
-    h2 = F.hash(F.col("line"), F.col("line_no"), F.lit("fingerprint")).cast("decimal(20,0)")
+    h2 = F.xxhash64(F.lit("fingerprint"), F.col("line"), F.col("line_no")).cast("decimal(20,0)")
     return lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(h1).alias("h1"),
@@ -100,7 +100,7 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("file_day").isNotNull()
     )
     rows = plan.transformed.select("file_id", F.to_date("date").alias("sale_date"))
-    rows = plan._join(rows, days, "file_id", "inner").filter(F.col("sale_date") < F.col("file_day"))
+    rows = rows.join(days, "file_id", "inner").filter(F.col("sale_date") < F.col("file_day"))
     return rows.groupBy("file_id", "sale_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.datediff(F.first("file_day"), F.col("sale_date")).cast("int").alias("days_late"),

@@ -10,9 +10,10 @@ Layout under the root folder: `<zone>/<rel path>`, or with `delivery_folders=tru
 re-sent file with the same name is a new file). Without delivery folders a file's id is a hash
 of zone, path and modification time. Modification times are read as UTC wall-clock times.
 
-Streaming offsets are positions in landing order; each micro-batch takes the files after the
-previous offset, at most `maxFilesPerTrigger` of them. Listing happens on the driver (as for
-Spark's file sources); file contents are read in tasks, small files packed together up to
+A stream serves every file once, whenever it arrives and whatever its modification time. Files that
+were not seen before are noted in a numbered list in the folder `seen_files`; the numbers are the
+stream's offsets, so a restarted query repeats exactly the files of an unfinished micro-batch.
+Listing happens on the driver (as for Spark's file sources); file contents are read in tasks, small files packed together up to
 PARTITION_BYTES per task, each file streamed in chunks.
 """
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
@@ -114,9 +116,15 @@ def read_files(partition: LandingFiles) -> Iterator[tuple]:
 CHUNK_BYTES = 8 << 20
 
 
+def _text(raw: bytes, line_no: int) -> str:
+    return raw.removesuffix(b"\r").decode("utf-8-sig" if line_no == 1 else "utf-8", "replace")
+
+
 def read_file(root: str, f: dict) -> Iterator[tuple]:
-    """One row per line of the file (split on '\n', the final newline ending the last line), or
-    one row without a line for an empty file. The file is read in chunks, never whole."""
+    """One row per line of the file, or one row without a line for an empty file. Lines end with
+    LF or CRLF, which the last may lack. A byte-order mark is dropped, and bytes that are not UTF-8
+    become replacement characters, so that such a file can't stop the others. The file is read in
+    chunks, never whole."""
     filesystem, _ = _filesystem(root)
     modified = EPOCH + dt.timedelta(microseconds=f["mtime_us"])
     head = (f["zone"], f["path"], f["file_id"], modified, f["size"])
@@ -128,10 +136,10 @@ def read_file(root: str, f: dict) -> Iterator[tuple]:
             pending = parts.pop()
             for raw in parts:
                 line_no += 1
-                yield (*head, line_no, raw.decode("utf-8"))
+                yield (*head, line_no, _text(raw, line_no))
     if pending:
         line_no += 1
-        yield (*head, line_no, pending.decode("utf-8"))
+        yield (*head, line_no, _text(pending, line_no))
     if line_no == 0:
         yield (*head, None, None)
 
@@ -157,31 +165,47 @@ class LandingBatchReader(DataSourceReader):
 
 
 class LandingStreamReader(DataSourceStreamReader):
+    """Offsets are the numbers of the lists in the folder `seen_files`."""
+
     def __init__(self, options: dict):
         self.root = options["path"]
         self.delivery = options.get("delivery_folders", "false").lower() == "true"
-        self.max_files = int(options.get("maxFilesPerTrigger", "1000"))
+        self.filesystem, self.lists = _filesystem(options["seen_files"])
 
-    def initialOffset(self) -> dict:
-        return {"after": None}
+    def _noted(self, after: int, upto: int | None = None) -> dict[int, list[dict]]:
+        """The lists numbered after `after`, up to `upto`."""
+        from pyarrow import fs
 
-    def _pending(self, after) -> list[dict]:
-        files = list_landing(self.root, self.delivery)
-        return [f for f in files if after is None or _key(f) > list(after)]
+        found = {}
+        for info in self.filesystem.get_file_info(fs.FileSelector(self.lists, allow_not_found=True)):
+            number = info.base_name.removesuffix(".json")
+            if number.isdigit() and int(number) > after and (upto is None or int(number) <= upto):
+                with self.filesystem.open_input_stream(info.path) as stream:
+                    found[int(number)] = json.loads(stream.read())
+        return found
 
-    def latestOffset(self, start: dict | None = None, limit=None) -> dict:
-        after = start.get("after") if start else None
-        pending = self._pending(after)[: self.max_files]
-        if not pending:
-            return {"after": after}
-        return {"after": _key(pending[-1])}
+    def initialOffset(self) -> dict:
+        return {"list": 0}
+
+    def latestOffset(self) -> dict:
+        if not hasattr(self, "last"):
+            noted = self._noted(0)
+            self.last = max(noted, default=0)
+            self.seen = {tuple(_key(f)) for files in noted.values() for f in files}
+        new = [f for f in list_landing(self.root, self.delivery) if tuple(_key(f)) not in self.seen]
+        if new:
+            self.filesystem.create_dir(self.lists, recursive=True)
+            draft = f"{self.lists}/{self.last + 1}.draft"
+            with self.filesystem.open_output_stream(draft) as stream:
+                stream.write(json.dumps(new).encode())
+            self.filesystem.move(draft, f"{self.lists}/{self.last + 1}.json")
+            self.last += 1
+            self.seen.update(tuple(_key(f)) for f in new)
+        return {"list": self.last}
 
     def partitions(self, start: dict, end: dict):
-        lo, hi = start.get("after"), end.get("after")
-        if hi is None:
-            return []
-        files = [f for f in self._pending(lo) if _key(f) <= list(hi)]
-        return pack(self.root, files)
+        noted = self._noted(start["list"], end["list"])
+        return pack(self.root, [f for number in sorted(noted) for f in noted[number]])
 
     def read(self, partition: LandingFiles):
         yield from read_files(partition)

@@ -45,7 +45,7 @@ def start_drift_alerts(spark: SparkSession, landing_root: str, alerts_path: str,
                        contract: FeedContract = SALES_CONTRACT, delivery_folders: bool = False,
                        available_now: bool = True) -> StreamingQuery:
     writer = (
-        landing_stream(spark, landing_root, delivery_folders)
+        landing_stream(spark, landing_root, checkpoint, delivery_folders)
         .writeStream.foreachBatch(lambda df, _epoch: raise_alerts(df, alerts_path, contract))
         .option("checkpointLocation", checkpoint)
     )

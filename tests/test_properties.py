@@ -44,7 +44,6 @@ def summary(spark, text, partitions=None):
     daily = sorted((r.sale_date, r.product_id, r.total_qty, round(r.total_revenue, 6)) for r in p.daily.collect())
     metrics = p.validation.select("rows_read", "rows_dropped").collect()[0]
     reason = p.validation.collect()[0].reason
-    p.release()
     return clean, daily, metrics, reason
 
 
