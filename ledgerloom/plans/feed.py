@@ -72,10 +72,18 @@ class FeedPlan:
         return scan.header_table(self.candidates, self.landing.lines, self.contract)
 
     # --- rows --------------------------------------------------------------------------
+    @cached_property
+    def parse_lines(self) -> DataFrame:
+        """The lines to parse. A large input has more splits than the cluster has cores; a few big
+        row groups would leave the parsing to a few tasks, so they are dealt out first."""
+        lines = self.landing.lines
+        parallelism = lines.sparkSession.sparkContext.defaultParallelism
+        return lines.repartition(parallelism) if lines.rdd.getNumPartitions() < parallelism else lines
+
     @cached_property
     def scanned(self) -> DataFrame:
         """csv_scan rows: raw cells bound by header name, `extra` for overlong rows."""
-        return scan.scan_rows(self.landing.lines, self.headers, self.contract)
+        return scan.scan_rows(self.parse_lines, self.headers, self.contract)
 
     @cached_property
     def tokened(self) -> DataFrame:
