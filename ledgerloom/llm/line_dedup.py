@@ -79,7 +79,11 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
 def _distinct(sizes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every line's distinct words in order, and where each line starts."""
     line = np.repeat(np.arange(len(sizes)), sizes)
-    ranks = ranks[np.lexsort((ranks, line))]
+    if len(sizes) < 1 << 20:  # line and the rank's first bits fit in one number, which sorts faster
+        order = np.argsort(line.astype(np.uint64) << np.uint64(44) | ranks >> np.uint64(20))
+    else:
+        order = np.lexsort((ranks, line))
+    ranks = ranks[order]
     new = np.ones(len(ranks), dtype=bool)
     new[1:] = (ranks[1:] != ranks[:-1]) | (line[1:] != line[:-1])
     return ranks[new], np.searchsorted(line[new], np.arange(len(sizes)))
@@ -224,11 +228,14 @@ def _may_match(threshold: float) -> Column:
     return lengths & (placed >= need) & (apart <= both - 2 * need)
 
 
-def _all_earlier(sets: DataFrame, unsure: DataFrame, threshold: float) -> DataFrame:
-    """All candidate pairs of the `unsure` lines with earlier lines of `sets`."""
+def _all_earlier(sets: DataFrame, unsure: DataFrame, near: DataFrame, threshold: float) -> DataFrame:
+    """All candidate pairs of the `unsure` lines with earlier lines of `sets` that aren't in `near`."""
     words = lambda df: df.select(*PLACE, "n", "low", "high", F.posexplode("first").alias("at", "word"))
-    asked = stored(words(sets.join(unsure, PLACE, "left_semi")), "unsure-words")
+    place = F.struct(*PLACE).alias("place")
+    some = possible_hits(sets.withColumn("place", place), "place", bloom_filter(unsure.select(place), "place"), "_maybe")
+    asked = stored(words(some.filter("_maybe").join(unsure, PLACE, "left_semi")), "unsure-words")
     others = possible_hits(words(sets), "word", bloom_filter(asked, "word"), "_maybe").filter("_maybe")
+    others = others.join(near, PLACE, "left_anti")
     later = "x.doc_id > y.doc_id or x.doc_id = y.doc_id and x.line_no > y.line_no"
     pairs = asked.alias("x").join(others.alias("y"), "word").filter(later).filter(_may_match(threshold))
     return pairs.select("x.doc_id", "x.line_no", F.col("y.doc_id").alias("early_doc"), F.col("y.line_no").alias("early_line")).distinct()
@@ -255,8 +262,8 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     near = _confirmed(found.filter("early_doc is not null"), docs, threshold)
     unsure = stored(found.filter("early_doc is null").select(*PLACE).join(near, PLACE, "left_anti"), "unsure-lines")
     if not unsure.isEmpty():
-        rest = sets.join(near, PLACE, "left_anti")
-        near = near.unionByName(_confirmed(stored(_all_earlier(rest, unsure, threshold), "other-pairs"), docs, threshold))
+        pairs = stored(_all_earlier(sets, unsure, near, threshold), "other-pairs")
+        near = near.unionByName(_confirmed(pairs, docs, threshold))
     kept = sets.select(*PLACE).join(near, PLACE, "left_anti")
     return lines.select(*PLACE).join(kept, PLACE, "left_anti").distinct()
 
