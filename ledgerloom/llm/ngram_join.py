@@ -185,7 +185,8 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("id", "bucket", "block", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"))
     )
-    groups = 1 + shared.count() // ROWS_PER_GROUP
+    # A text is sent once for each block of its bucket, so a large bucket has more rows than texts.
+    groups = 1 + (shared.agg(F.sum(blocks.cast("long"))).first()[0] or 0) // ROWS_PER_GROUP
     linked = stored(
         cells.join(payload, "id").withColumn("_group", F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(groups)))
         .groupBy("_group").applyInPandas(_compare(threshold), "id long, root long, links long"),
