@@ -228,14 +228,13 @@ def _may_match(threshold: float) -> Column:
     return lengths & (placed >= need) & (apart <= both - 2 * need)
 
 
-def _all_earlier(sets: DataFrame, unsure: DataFrame, near: DataFrame, threshold: float) -> DataFrame:
-    """All candidate pairs of the `unsure` lines with earlier lines of `sets` that aren't in `near`."""
+def _all_earlier(sets: DataFrame, unsure: DataFrame, threshold: float) -> DataFrame:
+    """All candidate pairs of the `unsure` lines with earlier lines of `sets`."""
     words = lambda df: df.select(*PLACE, "n", "low", "high", F.posexplode("first").alias("at", "word"))
     place = F.struct(*PLACE).alias("place")
     some = possible_hits(sets.withColumn("place", place), "place", bloom_filter(unsure.select(place), "place"), "_maybe")
     asked = stored(words(some.filter("_maybe").join(unsure, PLACE, "left_semi")), "unsure-words")
     others = possible_hits(words(sets), "word", bloom_filter(asked, "word"), "_maybe").filter("_maybe")
-    others = others.join(near, PLACE, "left_anti")
     later = "x.doc_id > y.doc_id or x.doc_id = y.doc_id and x.line_no > y.line_no"
     pairs = asked.alias("x").join(others.alias("y"), "word").filter(later).filter(_may_match(threshold))
     return pairs.select("x.doc_id", "x.line_no", F.col("y.doc_id").alias("early_doc"), F.col("y.line_no").alias("early_line")).distinct()
@@ -244,8 +243,8 @@ def _all_earlier(sets: DataFrame, unsure: DataFrame, near: DataFrame, threshold:
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The lines (doc_id, line_no from 0) of `docs` (doc_id, text) that repeat an earlier one.
 
-    Lines are ordered by doc_id, then line_no. Each returned line has an earlier line whose words
-    have a Jaccard similarity of `threshold` or more, and no two of the others have. Words are
+    Lines are ordered by doc_id, then line_no. A line is returned if the words of any earlier line,
+    itself returned or not, have a Jaccard similarity of `threshold` or more with its own. Words are
     split at ASCII white space; lines without words, null texts and rows without doc_id are never
     returned. Rows that repeat a doc_id with the same text count as one document.
     """
@@ -262,7 +261,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     near = _confirmed(found.filter("early_doc is not null"), docs, threshold)
     unsure = stored(found.filter("early_doc is null").select(*PLACE).join(near, PLACE, "left_anti"), "unsure-lines")
     if not unsure.isEmpty():
-        pairs = stored(_all_earlier(sets, unsure, near, threshold), "other-pairs")
+        pairs = stored(_all_earlier(sets, unsure, threshold), "other-pairs")
         near = near.unionByName(_confirmed(pairs, docs, threshold))
     kept = sets.select(*PLACE).join(near, PLACE, "left_anti")
     return lines.select(*PLACE).join(kept, PLACE, "left_anti").distinct()
