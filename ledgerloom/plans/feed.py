@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.contract import SALES_CONTRACT, FeedContract
@@ -164,8 +164,7 @@ class FeedPlan:
         """daily_product_agg: per file, sale day and product, units and double revenue.
 
         A sum over only nulls is 0 (units) and 0.0 (revenue)."""
-        # One pass over all lines: the groups also carry whether their file fails. Dropped rows
-        # lack a key, so they form groups of their own.
+        # Dropped rows lack a key, so they form groups of their own.
         revenue = F.col("quantity").cast("double") * F.col("price")
         groups = self.marked.groupBy("file_id", F.to_date("date").alias("sale_date"), "product_id").agg(
             F.when(F.count("quantity") == 0, F.lit(0).cast("long"))
@@ -173,10 +172,11 @@ class FeedPlan:
             .alias("total_qty"),
             F.coalesce(F.sum(revenue), F.lit(0.0)).alias("total_revenue"),
             F.max("dropped").alias("_dropped"),
-            F.max(F.col("extra") | F.col("frac")).alias("_bad"),
         )
-        failed = F.max("_bad").over(Window.partitionBy("file_id"))
-        return groups.withColumn("_failed", failed).filter("not _failed and not _dropped").drop("_failed", "_bad", "_dropped")
+        # A join, unlike a window over each file, can be split where a file has very many groups. The
+        # failed files are few, so hashing them spares a sort of the groups.
+        failed = self.marked.groupBy("file_id").agg(F.max(F.col("extra") | F.col("frac")).alias("_bad")).filter("_bad")
+        return groups.filter("not _dropped").drop("_dropped").join(failed.select("file_id").hint("shuffle_hash"), "file_id", "left_anti")
 
     @cached_property
     def stored(self) -> DataFrame:

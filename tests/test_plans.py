@@ -12,6 +12,7 @@ def test_flagship_plan(spark, data_root):
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     assert "SortMergeJoin" not in text
     assert "partial_sum" in text
+    assert "Window" not in text  # it would bring all groups of a file into one task
     assert "Exchange hashpartitioning(file_id#" in text
     full = df._jdf.queryExecution().toString()
     assert "GreaterThan(line_no,1)" in full or "line_no > 1" in full
