@@ -83,8 +83,7 @@ SPARK_TYPES = {
     "double": T.DoubleType(),
 }
 
-# Target tables. The row table keeps lineage columns (batch_id, source file and line) next to
-# the stored columns so that a replayed batch can be recognised and skipped.
+# Target tables. Nothing else is stored in them: where a row came from is kept in a table of its own.
 ROW_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType(), False),
@@ -93,16 +92,12 @@ ROW_TABLE_SCHEMA = T.StructType(
         T.StructField("quantity", T.IntegerType(), False),
         T.StructField("price", T.DecimalType(12, 2), False),
         T.StructField("revenue", T.DecimalType(14, 2), False),
-        T.StructField("batch_id", T.StringType(), True),
-        T.StructField("source_file_id", T.LongType(), True),
-        T.StructField("source_line_no", T.IntegerType(), True),
-        T.StructField("sale_month", T.StringType(), True),
     ]
 )
 # The columns that come from the feed, and the contract field that fills each; the table gives out
 # ids and computes revenue itself.
 ROW_TABLE_SOURCES = {"sale_date": "date", "product_id": "product_id", "quantity": "quantity", "price": "price"}
-ROW_TABLE_COLUMNS = ["id", "sale_date", "product_id", "quantity", "price", "revenue"]
+ROW_TABLE_COLUMNS = ROW_TABLE_SCHEMA.names
 
 TOTALS_TABLE_SCHEMA = T.StructType(
     [
@@ -110,8 +105,7 @@ TOTALS_TABLE_SCHEMA = T.StructType(
         T.StructField("product_id", T.StringType(), False),
         T.StructField("total_qty", T.LongType(), False),
         T.StructField("total_revenue", T.DecimalType(14, 2), False),
-        T.StructField("sale_month", T.StringType(), True),
     ]
 )
-TOTALS_TABLE_COLUMNS = ["sale_date", "product_id", "total_qty", "total_revenue"]
+TOTALS_TABLE_COLUMNS = TOTALS_TABLE_SCHEMA.names
 TOTALS_KEY = ["sale_date", "product_id"]

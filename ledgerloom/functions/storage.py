@@ -30,7 +30,3 @@ def generated_revenue(quantity_int: Column, price_dec: Column) -> Column:
     """quantity x price computed exactly, as decimal(14,2); null when it does not fit."""
     return (quantity_int.cast("decimal(10,0)") * price_dec).try_cast("decimal(14,2)")
 
-
-def sale_month(sale_date: Column) -> Column:
-    """Partition value of the target tables: 'yyyy-MM' of the sale day."""
-    return F.date_format(sale_date, "yyyy-MM")

@@ -7,13 +7,18 @@ the per-partition counts (one row per partition) are combined in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Rows per range partition when numbering: keeps each sorted partition within a task's memory.
 ROWS_PER_PARTITION = 4_000_000
 
 
+def partitions_for(spark: SparkSession, n_rows: int | None) -> int:
+    """How many range partitions so many rows need."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(n_rows or 0) // ROWS_PER_PARTITION))
+
+
 def number_rows(df: DataFrame, order_cols: list[str], start: Column | int, out: str = "id",
                 partitions: int | None = None) -> DataFrame:
     """Add `out` = start + 1 + (0-based position of the row in `order_cols` order).
@@ -22,11 +27,7 @@ def number_rows(df: DataFrame, order_cols: list[str], start: Column | int, out:
     reproducible. The ranged rows are checkpointed (reliably, in the checkpoint folder) so
     that the sampled range boundaries cannot change if a stage is recomputed.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(floor, -(-df.count() // ROWS_PER_PARTITION))
-    n = partitions
+    n = partitions or partitions_for(df.sparkSession, df.count())
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()

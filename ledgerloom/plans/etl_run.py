@@ -1,7 +1,7 @@
 """One scheduled run against a real landing folder, taking a zone and a run time.
 
 The run lists the zone's folder, takes the newest batch candidate (incoming/*.csv, one level,
-modified at or before the run time; ties by greatest path), keeps an archive copy named after
+modified at or before the run time; ties by greatest name), keeps an archive copy named after
 the run time, cleans and aggregates it, writes its snapshots, validates it, and only then
 appends its rows and upserts its totals. A run whose batch id already loaded adds nothing; a
 run that finds no file fails. Every run leaves one row in the run log.
@@ -10,85 +10,58 @@ run that finds no file fails. Every run leaves one row in the run log.
 from __future__ import annotations
 
 import datetime as dt
-import re
+import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.contract import SALES_CONTRACT, FeedContract
-from ledgerloom.functions.naming import ARCHIVE_TIME_FORMAT, CANDIDATE_PATH_PATTERN
 from ledgerloom.plans import load as loader
 from ledgerloom.plans.feed import FeedPlan
-from ledgerloom.plans.parse_jobs import run_metrics_of
 from ledgerloom.sinks.warehouse import RUN_LOG_SCHEMA, Warehouse
-from ledgerloom.sources.landing_source import EPOCH, _filesystem, landing_from_rows, list_landing, register
+from ledgerloom.sources.contents import landing_from_contents
+from ledgerloom.sources.zone_folders import candidate_listing, copy_file
+
+LOADS = "batch_id string, file_id long, at timestamp_ntz, name string, number long"
 
 
 class NoBatchFound(RuntimeError):
     pass
 
 
-def _archive_copy(landing_root: str, archive_root: str, zone: str, full_path: str, name: str) -> str:
-    filesystem, _ = _filesystem(landing_root)
-    dest_fs, dest_base = _filesystem(archive_root)
-    dest = f"{dest_base}/{zone}/{name}"
-    dest_fs.create_dir(f"{dest_base}/{zone}", recursive=True)
-    with filesystem.open_input_stream(full_path) as src, dest_fs.open_output_stream(dest) as out:
-        while chunk := src.read(1 << 20):
-            out.write(chunk)
-    return dest
-
-
 def run_once(spark: SparkSession, landing_root: str, warehouse_root: str, zone: str, run_time: dt.datetime,
-             batch_id: str | None = None, run_id: int | None = None, contract: FeedContract = SALES_CONTRACT,
-             delivery_folders: bool = False) -> dict:
+             batch_id: str | None = None, run_id: int | None = None, contract: FeedContract = SALES_CONTRACT) -> dict:
     """Execute one run; returns its run-log entry as a dict."""
-    register(spark)
     wh = Warehouse(spark, warehouse_root)
     wh.create_tables()
-    run_us = int((run_time - EPOCH).total_seconds() * 1_000_000)
-    files = [
-        f for f in list_landing(landing_root, delivery_folders, zone)
-        if re.fullmatch(CANDIDATE_PATH_PATTERN.strip("^$"), f["path"]) and f["mtime_us"] <= run_us
-    ]
     entry = {"run_id": run_id, "zone": zone, "started_at": run_time, "batch_id": batch_id, "file_id": None,
              "outcome": "no_file", "reason": None, "rows_added": 0, "keys_upserted": 0}
+    files = [f for f in candidate_listing(landing_root, zone) if f["modified_at"] <= run_time]
     if not files:
         _log(spark, wh, entry)
         raise NoBatchFound(f"no CSV file in zone {zone} at {run_time}")
-    chosen = max(files, key=lambda f: (f["mtime_us"], f["path"], f["file_id"]))
-    entry["file_id"] = chosen["file_id"]
-    name = run_time.strftime("%Y%m%d_%H%M%S") + "__" + chosen["path"].rsplit("/", 1)[-1]
-    _archive_copy(landing_root, f"{wh.root}/archive_files", zone, chosen["full"], name)
+    chosen = max(files, key=lambda f: (f["modified_at"], f["name"]))
+    version = f"{zone}/{chosen['name']}@{chosen['modified_at']}"
+    file_id = int.from_bytes(hashlib.sha256(version.encode()).digest()[:8], "big") >> 1
+    archived = f"{wh.root}/archive_files/{zone}/{run_time:%Y%m%d_%H%M%S}__{chosen['name']}"
+    copy_file(spark, f"{landing_root}/{zone}/incoming/{chosen['name']}", archived)
 
-    rows = (
-        spark.read.format("ledgerloom_landing").option("path", landing_root)
-        .option("delivery_folders", str(delivery_folders).lower()).option("zone", zone)
-        .option("file", chosen["path"]).load()
-        .filter(F.col("file_id") == F.lit(chosen["file_id"]))
-        .persist()
-    )
-    plan = FeedPlan(landing_from_rows(rows), contract, parse_once=True)
-    try:
-        day = F.to_date("modified_at")
-        wh.write_snapshots(
-            plan.transformed.join(plan.files.select("file_id", day.alias("landing_day")), "file_id"),
-            plan.daily.join(plan.files.select("file_id", day.alias("landing_day")), "file_id"),
-        )
-        check = plan.validation.select("loadable", "reason").collect()[0]
-        metrics = run_metrics_of(plan).collect()[0]
-        if not check.loadable:
-            entry.update(outcome="failed", reason=check.reason)
-        elif batch_id is not None and wh.loaded_batch_ids().filter(F.col("batch_id") == batch_id).limit(1).count():
-            entry.update(outcome="replay")
-        else:
-            loads = plan.loadable_files.select(
-                "file_id", "modified_at", "path", F.lit(batch_id).cast("string").alias("batch_id")
-            )
-            loader.load(plan, wh, loads, ["modified_at", "path", "file_id"])
-            entry.update(outcome="loaded", rows_added=metrics.rows_kept, keys_upserted=metrics.groups)
-    finally:
-        rows.unpersist()
+    contents = spark.read.format("binaryFile").load(archived).select(
+        F.lit(file_id).alias("file_id"), F.lit(zone).alias("zone"), F.lit(f"incoming/{chosen['name']}").alias("path"),
+        F.lit(str(chosen["modified_at"])).cast("timestamp_ntz").alias("modified_at"), "content")
+    plan = FeedPlan(landing_from_contents(contents), contract, parse_once=True)
+    loader.save_snapshots(plan, wh)
+    check = plan.validation.first()  # nothing for a file without a byte, which Spark doesn't read
+    entry["file_id"] = file_id
+    if check is None or not check.loadable:
+        entry.update(outcome="failed", reason=check.reason if check else "empty_file")
+    elif batch_id is not None and not wh.journal().filter(F.col("finished") & (F.col("batch_id") == batch_id)).isEmpty():
+        entry.update(outcome="replay")
+    else:
+        load = (batch_id or f"run-{uuid.uuid4().hex}", file_id, run_time, "", run_id or 0)
+        loader.load(wh, spark.createDataFrame([load], LOADS))
+        entry.update(outcome="loaded", rows_added=check.rows_read - check.rows_dropped, keys_upserted=check.groups)
     _log(spark, wh, entry)
     return entry
 

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.contract import SALES_CONTRACT, FeedContract
-from ledgerloom.functions import storage
-from ledgerloom.operators import conform, scan
-from ledgerloom.sinks.work import shared_dir
+from ledgerloom.operators import batches, conform, scan
+from ledgerloom.sinks.work import written
 from ledgerloom.sources.tables import read_table
 
 # Landing order of batches: modification time, then path, then file id.
@@ -30,6 +29,8 @@ LANDING_ORDER = ["modified_at", "path", "file_id"]
 
 @dataclass
 class Landing:
+    """`files` may have a column `unreadable`: why a file has no lines, null for one that can be read."""
+
     files: DataFrame
     lines: DataFrame
 
@@ -101,11 +102,7 @@ class FeedPlan:
         marked = conform.mark_invalid_keys(filled, self.contract).select(
             "file_id", "line_no", "line", *self.contract.names, "extra", "frac", "reason", "dropped"
         )
-        if not self.parse_once:
-            return marked
-        path = shared_dir(marked.sparkSession, "parsed-feed")
-        marked.write.parquet(path)
-        return marked.sparkSession.read.schema(marked.schema).parquet(path)
+        return written(marked, "parsed-feed") if self.parse_once else marked
 
     # --- per-file checks ---------------------------------------------------------------
     @cached_property
@@ -113,12 +110,6 @@ class FeedPlan:
         """One row per file with data lines: counts and failure flags, partially aggregated."""
         kept = ~F.col("dropped")
         q, p = F.col("quantity"), F.col("price")
-        sq, sp = storage.to_stored_quantity(q), storage.to_stored_price(p)
-        row_overflow = (
-            (q.isNotNull() & sq.isNull())
-            | (p.isNotNull() & sp.isNull())
-            | (sq.isNotNull() & sp.isNotNull() & storage.generated_revenue(sq, sp).isNull())
-        )
         return self.marked.groupBy("file_id").agg(
             F.count(F.lit(1)).alias("rows_read"),
             F.count_if(F.col("dropped")).alias("rows_dropped"),
@@ -128,7 +119,7 @@ class FeedPlan:
             F.count_if(kept & F.col("product_id").isNull()).alias("null_product_id"),
             F.count_if(kept & q.isNull()).alias("null_quantity"),
             F.count_if(kept & p.isNull()).alias("null_price"),
-            F.count_if(kept & row_overflow).alias("overflow_rows"),
+            F.count_if(kept & batches.row_overflows(q, p)).alias("overflow_rows"),
         )
 
     @cached_property
@@ -155,9 +146,7 @@ class FeedPlan:
     @cached_property
     def transformed(self) -> DataFrame:
         """transform_batch: cleaned rows with revenue = quantity x price in double."""
-        return self.clean.withColumn(
-            "revenue", F.col("quantity").cast("double") * F.col("price")
-        )
+        return self.clean.withColumn("revenue", batches.revenue())
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -165,66 +154,41 @@ class FeedPlan:
 
         A sum over only nulls is 0 (units) and 0.0 (revenue)."""
         # Dropped rows lack a key, so they form groups of their own.
-        revenue = F.col("quantity").cast("double") * F.col("price")
         groups = self.marked.groupBy("file_id", F.to_date("date").alias("sale_date"), "product_id").agg(
-            F.when(F.count("quantity") == 0, F.lit(0).cast("long"))
-            .otherwise(F.try_sum("quantity"))
-            .alias("total_qty"),
-            F.coalesce(F.sum(revenue), F.lit(0.0)).alias("total_revenue"),
-            F.max("dropped").alias("_dropped"),
-        )
+            *batches.total_columns(), F.max("dropped").alias("_dropped"))
         # A join, unlike a window over each file, can be split where a file has very many groups. The
         # failed files are few, so hashing them spares a sort of the groups.
         failed = self.marked.groupBy("file_id").agg(F.max(F.col("extra") | F.col("frac")).alias("_bad")).filter("_bad")
-        return groups.filter("not _dropped").drop("_dropped").join(failed.select("file_id").hint("shuffle_hash"), "file_id", "left_anti")
+        groups = groups.filter("not _dropped").drop("_dropped").join(failed.select("file_id").hint("shuffle_hash"), "file_id", "left_anti")
+        return written(groups, "daily-totals") if self.parse_once else groups
 
     @cached_property
     def stored(self) -> DataFrame:
         """storage_cast + generated_revenue of cleaned rows, with `fits`."""
-        sq = storage.to_stored_quantity(F.col("quantity"))
-        sp = storage.to_stored_price(F.col("price"))
-        rows = self.clean.select(
-            "file_id",
-            "line_no",
-            F.to_date("date").alias("sale_date"),
-            "product_id",
-            sq.alias("quantity"),
-            sp.alias("price"),
-        )
-        fits = F.col("quantity").isNotNull() & F.col("price").isNotNull()
-        return rows.withColumn("fits", fits).withColumn(
-            "revenue",
-            F.when(fits, storage.generated_revenue(F.col("quantity"), F.col("price"))),
-        )
+        return batches.stored_rows(self.clean)
 
     # --- validation --------------------------------------------------------------------
     @cached_property
     def group_checks(self) -> DataFrame:
-        total = storage.to_cents(F.col("total_revenue"), 14)
-        return self.daily.groupBy("file_id").agg(
+        return batches.rounded_totals(self.daily).groupBy("file_id").agg(
             F.count(F.lit(1)).alias("groups"),
-            F.count_if(total.isNull()).alias("overflow_groups"),
+            F.count_if(F.col("total_revenue").isNull()).alias("overflow_groups"),
         )
 
     @cached_property
     def validation(self) -> DataFrame:
         """batch_validation_report: per candidate file, loadable and the first failing reason."""
         c = F.col
-        files = self.candidates.select("file_id", "zone", "path", "modified_at", "n_bytes")
-        checks = self.file_checks
-        groups = self.group_checks
-        out = files.join(checks, "file_id", "left").join(groups, "file_id", "left")
+        unreadable = c("unreadable") if "unreadable" in self.candidates.columns else F.lit(None).cast("string")
+        files = self.candidates.select("file_id", "zone", "path", "modified_at", "n_bytes", unreadable.alias("unreadable"))
+        out = files.join(self.file_checks, "file_id", "left").join(self.group_checks, "file_id", "left")
+        overflow = F.coalesce("overflow_rows", F.lit(0)) + F.coalesce("overflow_groups", F.lit(0))
         reason = (
-            F.when(c("n_bytes") == 0, "empty_file")
+            F.when(c("unreadable").isNotNull(), c("unreadable"))
+            .when(c("n_bytes") == 0, "empty_file")
             .when(F.coalesce(c("overlong"), F.lit(False)), "overlong_row")
             .when(F.coalesce(c("fractional"), F.lit(False)), "fractional_quantity")
-            .when(F.coalesce(c("null_quantity"), F.lit(0)) > 0, "null_quantity")
-            .when(F.coalesce(c("null_price"), F.lit(0)) > 0, "null_price")
-            .when(
-                (F.coalesce(c("overflow_rows"), F.lit(0)) > 0)
-                | (F.coalesce(c("overflow_groups"), F.lit(0)) > 0),
-                "overflow",
-            )
+            .otherwise(batches.first_reason(c("null_quantity"), c("null_price"), overflow))
         )
         return out.select(
             "file_id", "zone", "path", "modified_at", "n_bytes",
@@ -253,8 +217,5 @@ class FeedPlan:
     def updates(self) -> DataFrame:
         """Per loadable file, its daily totals with revenue rounded to cents, and its landing
         order columns: the updates an upsert applies file by file."""
-        upd = self.daily.join(self.loadable_files, "file_id", "inner")
-        return upd.select(
-            "file_id", "modified_at", "path", "sale_date", "product_id", "total_qty",
-            storage.to_cents(F.col("total_revenue"), 14).alias("total_revenue"),
-        )
+        upd = batches.rounded_totals(self.daily).join(self.loadable_files, "file_id", "inner")
+        return upd.select("file_id", "modified_at", "path", "sale_date", "product_id", "total_qty", "total_revenue")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.contract import ROW_TABLE_COLUMNS, ROW_TABLE_SCHEMA, TOTALS_KEY, TOTALS_TABLE_COLUMNS
+from ledgerloom.contract import ROW_TABLE_SCHEMA, TOTALS_KEY, TOTALS_TABLE_COLUMNS
 from ledgerloom.functions.naming import archive_name
 from ledgerloom.operators.upsert import apply_upserts, last_writer_wins, overwritten_values
 from ledgerloom.plans import load as loader
@@ -18,7 +18,7 @@ from ledgerloom.plans.feed import LANDING_ORDER, FeedPlan
 from ledgerloom.plans.schedule_jobs import choose_files, read_runs, run_outcomes
 from ledgerloom.sinks.parquet import read_with_schema
 from ledgerloom.sinks.warehouse import Warehouse
-from ledgerloom.sinks.work import shared_dir
+from ledgerloom.sinks.work import shared_dir, written
 from ledgerloom.sources.tables import read_table, table_path
 
 
@@ -27,32 +27,27 @@ def seeded_warehouse(spark: SparkSession, tables_dir: str, name: str, rows: bool
     wh = Warehouse(spark, shared_dir(spark, name))
     wh.create_tables()
     if rows:
-        wh.import_rows(read_table(spark, tables_dir, "clean_rows"))
+        wh.append_rows(read_table(spark, tables_dir, "clean_rows"))
     if totals:
         wh.import_totals(read_table(spark, tables_dir, "daily_totals"))
     return wh
 
 
-def appended_rows(wh: Warehouse) -> DataFrame:
-    return wh.rows().filter(F.col("source_file_id").isNotNull()).select(
-        F.col("source_file_id").alias("file_id"), F.col("source_line_no").alias("line_no"),
-        "sale_date", "product_id", "quantity", "price", "revenue",
-    )
+def load_files(plan: FeedPlan, wh: Warehouse) -> DataFrame:
+    """Save the snapshots of every loadable file, then load them in landing order. Returns the
+    validation of all files: the others' reasons are the report of what failed."""
+    checked = written(plan.validation, "validation")
+    files = checked.filter("loadable").select("file_id", "path", "modified_at")
+    loader.save_snapshots(plan, wh, files)
+    loader.load(wh, loader.file_loads(files))
+    return checked
 
 
 def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every kept row of each loadable batch to the row table; returns the new rows."""
-    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     wh = seeded_warehouse(spark, tables_dir, "append_rows", totals=False)
-    loads = loader.file_loads(plan)
-    rows = loader.with_surrogate_ids(loader.rows_to_append(plan, loads, wh), LANDING_ORDER, wh)
-    wh.append_rows(
-        rows.select(
-            "id", "sale_date", "product_id", "quantity", "price", "revenue", "batch_id",
-            F.col("file_id").alias("source_file_id"), F.col("line_no").alias("source_line_no"),
-        )
-    )
-    return appended_rows(wh)
+    load_files(FeedPlan.from_tables(spark, tables_dir, parse_once=True), wh)
+    return wh.loaded_rows()
 
 
 def surrogate_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,11 +63,21 @@ def surrogate_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def full_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every loadable candidate file of every zone, in landing order, in one job; returns
-    the whole row table afterwards."""
-    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
-    wh = seeded_warehouse(spark, tables_dir, "full_backfill", totals=True)
-    loader.load(plan, wh, loader.file_loads(plan), LANDING_ORDER)
-    return wh.rows().select(*ROW_TABLE_COLUMNS)
+    the whole row table afterwards. Files that can't be loaded are listed in the run log."""
+    wh = seeded_warehouse(spark, tables_dir, "full_backfill")
+    backfill(FeedPlan.from_tables(spark, tables_dir, parse_once=True), wh)
+    return wh.rows()
+
+
+def backfill(plan: FeedPlan, wh: Warehouse) -> None:
+    """Load all loadable files and log what became of each file."""
+    files = load_files(plan, wh)
+    kept = F.when(F.col("loadable"), F.col("rows_read") - F.col("rows_dropped")).otherwise(0)
+    wh.write_run_log(files.select(
+        F.col("file_id").alias("run_id"), "zone", F.col("modified_at").alias("started_at"),
+        F.concat(F.lit("file-"), F.col("file_id").cast("string")).alias("batch_id"), "file_id",
+        F.when(F.col("loadable"), "loaded").otherwise("failed").alias("outcome"), "reason",
+        kept.alias("rows_added"), F.when(F.col("loadable"), F.col("groups")).otherwise(0).alias("keys_upserted")))
 
 
 def all_batches_daily_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,10 +94,8 @@ def upsert_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     replacing totals per key; returns the aggregate table afterwards."""
     plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     wh = seeded_warehouse(spark, tables_dir, "upsert_aggregates", rows=False)
-    updates = plan.updates
-    latest = last_writer_wins(updates, TOTALS_KEY, LANDING_ORDER, ["total_qty", "total_revenue"])
-    wh.upsert_totals(latest)
-    return wh.totals().select(*TOTALS_TABLE_COLUMNS)
+    wh.upsert_totals(last_writer_wins(plan.updates, TOTALS_KEY, LANDING_ORDER, ["total_qty", "total_revenue"]))
+    return wh.totals()
 
 
 def upsert_in_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,13 +122,12 @@ def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create both target tables where they already hold data: nothing is lost."""
     wh = seeded_warehouse(spark, tables_dir, "create_tables")
     wh.create_tables()
-    return wh.totals().select(*TOTALS_TABLE_COLUMNS)
+    return wh.totals()
 
 
 def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored row table read back with its declared types."""
-    schema = ROW_TABLE_SCHEMA.__class__([f for f in ROW_TABLE_SCHEMA.fields if f.name in ROW_TABLE_COLUMNS])
-    return read_with_schema(spark, table_path(tables_dir, "clean_rows"), schema)
+    return read_with_schema(spark, table_path(tables_dir, "clean_rows"), ROW_TABLE_SCHEMA)
 
 
 def _with_landing_day(plan: FeedPlan, df: DataFrame) -> DataFrame:
@@ -134,17 +136,38 @@ def _with_landing_day(plan: FeedPlan, df: DataFrame) -> DataFrame:
 
 
 def parquet_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each batch's cleaned and aggregate snapshots (twice: the second write replaces the
-    first); returns the cleaned snapshots read back."""
-    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
-    wh = Warehouse(spark, shared_dir(spark, "parquet_snapshot"))
-    cleaned = _with_landing_day(plan, plan.transformed)
-    aggregate = _with_landing_day(plan, plan.daily)
-    for _ in range(2):
-        wh.write_snapshots(cleaned, aggregate)
+    """Save each batch's cleaned rows and daily totals as snapshots, replacing earlier ones of the same
+    batch; returns the cleaned snapshots read back."""
+    wh = Warehouse(spark, shared_dir(spark, "snapshots"))
+    loader.save_snapshots(FeedPlan.from_tables(spark, tables_dir, parse_once=True), wh)
     return wh.cleaned_snapshots().drop("landing_day")
 
 
+def both_tables(wh: Warehouse) -> DataFrame:
+    """Per sale day and product, what the row table sums up to next to the stored totals."""
+    rows = wh.rows().groupBy(*TOTALS_KEY).agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum(F.col("quantity").cast("long")).alias("row_qty"),
+        F.sum("revenue").cast("decimal(24,2)").alias("row_revenue"))
+    zero = {"row_count": "long", "row_qty": "long", "row_revenue": "decimal(24,2)"}
+    return rows.join(wh.totals(), TOTALS_KEY, "full_outer").select(
+        *TOTALS_KEY, *[F.coalesce(c, F.lit(0).cast(t)).alias(c) for c, t in zero.items()], "total_qty", "total_revenue")
+
+
+def snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the snapshots of every file that parses, then load the target tables from the snapshots
+    alone; returns both tables per sale day and product."""
+    wh = seeded_warehouse(spark, tables_dir, "snapshot_load")
+    loader.save_snapshots(FeedPlan.from_tables(spark, tables_dir, parse_once=True), wh)
+    load_from_snapshots(wh, read_table(spark, tables_dir, "landed_files"))
+    return both_tables(wh)
+
+
+def load_from_snapshots(wh: Warehouse, files: DataFrame) -> None:
+    """Validate and load those of `files` (file_id, path, modified_at) that have snapshots. No raw text
+    is read. Files that are loaded already stay as they are; loads that broke off are completed."""
+    loader.load(wh, loader.file_loads(loader.loadable_snapshots(wh, files)))
+
+
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine every data row dropped during cleaning, with its raw line and the reason."""
     plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
@@ -196,16 +219,11 @@ def run_schedule(plan: FeedPlan, runs: DataFrame, wh: Warehouse) -> DataFrame:
     """Replay every scheduler run in order against the warehouse: archive each picked file,
     snapshot it, validate it, then append rows and upsert totals of the runs that load.
     Returns the run log."""
-    outcomes = run_outcomes(runs, plan).persist()
+    outcomes = written(run_outcomes(runs, plan), "run-outcomes")
     archive_runs(plan, runs, wh)
-    picked = outcomes.filter(F.col("file_id").isNotNull()).select("file_id").distinct()
-    cleaned = _with_landing_day(plan, plan.transformed.join(picked, "file_id", "left_semi"))
-    aggregate = _with_landing_day(plan, plan.daily.join(picked, "file_id", "left_semi"))
-    wh.write_snapshots(cleaned, aggregate)
-    loads = outcomes.filter(F.col("outcome") == "loaded").select("file_id", "batch_id", "started_at", "run_id")
-    loader.load(plan, wh, loads, ["started_at", "run_id"])
+    loader.save_snapshots(plan, wh, outcomes.filter("file_id is not null").select("file_id").distinct())
+    loader.load(wh, loader.run_loads(outcomes.filter("outcome = 'loaded'")))
     wh.write_run_log(outcomes)
-    outcomes.unpersist()
     return wh.run_log()
 
 
@@ -214,7 +232,7 @@ def scheduled_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     wh = seeded_warehouse(spark, tables_dir, "scheduled_etl_run")
     run_schedule(plan, read_runs(spark, tables_dir), wh)
-    return wh.totals().select(*TOTALS_TABLE_COLUMNS)
+    return wh.totals()
 
 
 def replayed_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,11 +240,11 @@ def replayed_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     adds nothing."""
     plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
     wh = seeded_warehouse(spark, tables_dir, "replayed_batch_load", totals=False)
-    wh.create_tables()
-    log = run_schedule(plan, read_runs(spark, tables_dir), wh)
-    return log.select(
-        "run_id", "file_id", (F.col("outcome") == "loaded").alias("loaded"), "rows_added"
-    )
+    outcomes = written(run_outcomes(read_runs(spark, tables_dir), plan), "run-outcomes")
+    loads = outcomes.filter("outcome = 'loaded'")
+    loader.save_snapshots(plan, wh, loads.select("file_id").distinct())
+    loader.load(wh, loader.run_loads(loads))
+    return outcomes.select("run_id", "file_id", (F.col("outcome") == "loaded").alias("loaded"), "rows_added")
 
 
 def upsert_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

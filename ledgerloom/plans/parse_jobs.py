@@ -13,6 +13,9 @@ from ledgerloom.contract import ROW_TABLE_SOURCES
 from ledgerloom.functions.coerce import fractional_flag, stage_cells
 from ledgerloom.operators.drift import schema_drift
 from ledgerloom.plans.feed import FeedPlan
+from ledgerloom.plans.load import save_snapshots
+from ledgerloom.sinks.warehouse import Warehouse
+from ledgerloom.sinks.work import shared_dir
 
 KEY = ["file_id", "line_no"]
 
@@ -134,8 +137,10 @@ def generated_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transform_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned snapshot of every batch: typed rows with double revenue."""
-    return plan_for(spark, tables_dir).transformed
+    """Turn every batch into its two snapshots; returns the cleaned one: typed rows with double revenue."""
+    wh = Warehouse(spark, shared_dir(spark, "transformed-batches"))
+    save_snapshots(FeedPlan.from_tables(spark, tables_dir, parse_once=True), wh)
+    return wh.cleaned_snapshots().drop("landing_day")
 
 
 def daily_product_agg(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The target tables of the sales load, stored as partitioned Parquet under one root folder.
 
-- sales_clean: the row table, append-only, partitioned by sale month, with lineage columns
-  (batch_id, source file and line) so a replayed batch id can be recognised.
+- sales_clean: the row table, append-only.
 - sales_daily_agg: daily totals per (sale_date, product_id), replaced per key by upserts that
-  rewrite only the months they touch.
-- snapshots (cleaned rows and aggregates per batch), the raw archive, the quarantine of
-  rejected rows and the run log sit next to them.
+  rewrite only the months they touch. The month is part of the folder names, not of the table.
+- row_sources: the batch, file and line that each appended row came from.
+- load_journal: which batches have been loaded, which loads broke off, and in which order they count.
+- snapshots (cleaned rows and aggregates per batch, and the list of saved batches), the raw archive,
+  the quarantine of rejected rows and the run log sit next to them.
+
+One load at a time may write to a warehouse.
 """
 
 from __future__ import annotations
@@ -21,9 +24,32 @@ from ledgerloom.contract import (
     TOTALS_TABLE_COLUMNS,
     TOTALS_TABLE_SCHEMA,
 )
-from ledgerloom.functions.storage import sale_month
+from ledgerloom.operators.batches import daily_totals
 from ledgerloom.sinks import parquet
 
+STORED_TOTALS_SCHEMA = T.StructType([*TOTALS_TABLE_SCHEMA.fields, T.StructField("sale_month", T.StringType(), False)])
+ROW_SOURCES_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType(), False),
+        T.StructField("batch_id", T.StringType(), False),
+        T.StructField("file_id", T.LongType(), False),
+        T.StructField("line_no", T.IntegerType(), False),
+    ]
+)
+# A load writes one entry when it begins and one when it is finished. `at`, `name`, `number` are the
+# batch's place in the order in which loads count.
+JOURNAL_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.StringType(), False),
+        T.StructField("file_id", T.LongType(), False),
+        T.StructField("at", T.TimestampNTZType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("number", T.LongType()),
+        T.StructField("first_id", T.LongType()),
+        T.StructField("n_rows", T.LongType(), False),
+        T.StructField("finished", T.BooleanType(), False),
+    ]
+)
 CLEANED_SNAPSHOT_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
@@ -46,6 +72,14 @@ AGGREGATE_SNAPSHOT_SCHEMA = T.StructType(
         T.StructField("landing_day", T.DateType()),
     ]
 )
+SAVED_BATCHES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType(), False),
+        T.StructField("n_rows", T.LongType(), False),
+        T.StructField("landing_day", T.DateType(), False),
+        T.StructField("saved_at", T.TimestampType(), False),
+    ]
+)
 ARCHIVE_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -97,8 +131,11 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.rows_path = f"{self.root}/sales_clean"
         self.totals_path = f"{self.root}/sales_daily_agg"
+        self.row_sources_path = f"{self.root}/row_sources"
+        self.journal_path = f"{self.root}/load_journal"
         self.cleaned_snapshot_path = f"{self.root}/snapshots/cleaned"
         self.aggregate_snapshot_path = f"{self.root}/snapshots/aggregate"
+        self.saved_batches_path = f"{self.root}/snapshots/batches"
         self.archive_path = f"{self.root}/archive/lines"
         self.archive_manifest_path = f"{self.root}/archive/manifest"
         self.quarantine_path = f"{self.root}/quarantine"
@@ -106,61 +143,82 @@ class Warehouse:
 
     # --- tables ------------------------------------------------------------------------
     def create_tables(self) -> None:
-        """Create the row and aggregate tables when absent; existing data is kept."""
-        parquet.create_if_absent(self.spark, self.rows_path, ROW_TABLE_SCHEMA, ["sale_month"])
-        parquet.create_if_absent(self.spark, self.totals_path, TOTALS_TABLE_SCHEMA, ["sale_month"])
+        """Create the row and aggregate tables, and what loads note about them, when absent; existing
+        data is kept."""
+        parquet.create_if_absent(self.spark, self.rows_path, ROW_TABLE_SCHEMA, [])
+        parquet.create_if_absent(self.spark, self.totals_path, STORED_TOTALS_SCHEMA, ["sale_month"])
+        parquet.create_if_absent(self.spark, self.row_sources_path, ROW_SOURCES_SCHEMA, [])
+        parquet.create_if_absent(self.spark, self.journal_path, JOURNAL_SCHEMA, [])
 
     def rows(self) -> DataFrame:
         return parquet.read_with_schema(self.spark, self.rows_path, ROW_TABLE_SCHEMA)
 
     def totals(self) -> DataFrame:
-        return parquet.read_with_schema(self.spark, self.totals_path, TOTALS_TABLE_SCHEMA)
-
-    def import_rows(self, rows: DataFrame) -> None:
-        """Bring rows already stored elsewhere (id, sale_date, product_id, quantity, price,
-        revenue) into the row table, without lineage."""
-        self.append_rows(
-            rows.select(*ROW_TABLE_COLUMNS)
-            .withColumn("batch_id", F.lit(None).cast("string"))
-            .withColumn("source_file_id", F.lit(None).cast("long"))
-            .withColumn("source_line_no", F.lit(None).cast("int"))
-        )
-
-    def import_totals(self, totals: DataFrame) -> None:
-        parquet.append(
-            totals.select(*TOTALS_TABLE_COLUMNS).withColumn("sale_month", sale_month(F.col("sale_date"))),
-            self.totals_path, TOTALS_TABLE_SCHEMA, ["sale_month"],
-        )
+        return parquet.read_with_schema(self.spark, self.totals_path, STORED_TOTALS_SCHEMA).select(*TOTALS_TABLE_COLUMNS)
 
     def append_rows(self, rows: DataFrame) -> None:
-        """Append rows (all row-table columns but sale_month); nothing is deduplicated."""
-        parquet.append(
-            rows.withColumn("sale_month", sale_month(F.col("sale_date"))),
-            self.rows_path, ROW_TABLE_SCHEMA, ["sale_month"],
-        )
+        """Append rows; nothing is deduplicated. A null in any column fails the whole append."""
+        parquet.append(rows, self.rows_path, ROW_TABLE_SCHEMA, [])
+
+    def import_totals(self, totals: DataFrame) -> None:
+        """Bring totals stored elsewhere into the still empty totals table."""
+        parquet.append(totals.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM")), self.totals_path, STORED_TOTALS_SCHEMA, ["sale_month"])
 
     def upsert_totals(self, latest: DataFrame) -> None:
         """Replace the totals of every key in `latest` (one row per key), insert new keys, keep
         all other keys; only the months holding a key of `latest` are rewritten."""
-        parquet.merge_partitions(
-            self.spark, self.totals_path, TOTALS_TABLE_SCHEMA,
-            latest.select(*TOTALS_TABLE_COLUMNS).withColumn("sale_month", sale_month(F.col("sale_date"))),
-            TOTALS_KEY, ["sale_month"], self.root,
-        )
+        latest = latest.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
+        parquet.merge_partitions(self.spark, self.totals_path, STORED_TOTALS_SCHEMA, latest, TOTALS_KEY, "sale_month")
+
+    # --- what loads note ---------------------------------------------------------------
+    def row_sources(self) -> DataFrame:
+        return parquet.read_with_schema(self.spark, self.row_sources_path, ROW_SOURCES_SCHEMA)
+
+    def note_row_sources(self, rows: DataFrame) -> None:
+        parquet.conform(rows, ROW_SOURCES_SCHEMA).write.mode("append").parquet(self.row_sources_path)
+
+    def loaded_rows(self) -> DataFrame:
+        """The rows that loads have appended, with the file and line of each."""
+        return self.row_sources().join(self.rows(), "id").select("file_id", "line_no", *ROW_TABLE_COLUMNS[1:])
+
+    def journal(self) -> DataFrame:
+        """One row per batch that a load has begun with; `finished` tells whether it was completed."""
+        entries = parquet.read_with_schema(self.spark, self.journal_path, JOURNAL_SCHEMA)
+        others = [c for c in JOURNAL_SCHEMA.names if c not in ("batch_id", "finished")]
+        last = entries.groupBy("batch_id").agg(F.max_by(F.struct(*others, "finished"), "finished").alias("_last"))
+        return last.select("batch_id", "_last.*")
 
-    def loaded_batch_ids(self) -> DataFrame:
-        return self.rows().filter(F.col("batch_id").isNotNull()).select("batch_id").distinct()
+    def note_loads(self, loads: DataFrame, finished: bool) -> None:
+        entries = parquet.conform(loads.withColumn("finished", F.lit(finished)), JOURNAL_SCHEMA)
+        entries.coalesce(1).write.mode("append").parquet(self.journal_path)
 
     # --- snapshots, archive, quarantine, run log ------------------------------------------
-    def write_snapshots(self, cleaned: DataFrame, aggregate: DataFrame) -> None:
-        """Replace each batch's cleaned and aggregate snapshot (keyed by file_id, partitioned by
-        landing day); writing a batch twice leaves one copy."""
-        for path, schema, df in (
-            (self.cleaned_snapshot_path, CLEANED_SNAPSHOT_SCHEMA, cleaned),
-            (self.aggregate_snapshot_path, AGGREGATE_SNAPSHOT_SCHEMA, aggregate),
-        ):
-            parquet.create_if_absent(self.spark, path, schema, ["landing_day"])
-            parquet.merge_partitions(self.spark, path, schema, df, ["file_id"], ["landing_day"], self.root)
+    def write_snapshots(self, batches: DataFrame, cleaned: DataFrame) -> None:
+        """Replace the snapshots of `batches` (file_id, landing_day): first their `cleaned` rows, then
+        the aggregates, computed from the written rows, and last the list of saved batches, so a batch
+        is on it only if its snapshots are whole. Writing a batch twice leaves one copy."""
+        self._replace_snapshots(self.cleaned_snapshot_path, CLEANED_SNAPSHOT_SCHEMA, batches, cleaned.join(batches, "file_id"))
+        rows = self.snapshots_of(batches)
+        self._replace_snapshots(self.aggregate_snapshot_path, AGGREGATE_SNAPSHOT_SCHEMA, batches, daily_totals(rows, "landing_day"))
+        counts = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        saved = batches.join(counts, "file_id", "left").withColumns({"n_rows": F.coalesce("n_rows", F.lit(0)), "saved_at": F.now()})
+        parquet.create_if_absent(self.spark, self.saved_batches_path, SAVED_BATCHES_SCHEMA, [])
+        parquet.append(saved.coalesce(1), self.saved_batches_path, SAVED_BATCHES_SCHEMA, [])
+
+    def _replace_snapshots(self, path: str, schema: T.StructType, batches: DataFrame, rows: DataFrame) -> None:
+        parquet.create_if_absent(self.spark, path, schema, ["landing_day"])
+        parquet.merge_partitions(self.spark, path, schema, rows, ["file_id"], "landing_day", replaced=batches)
+
+    def snapshots_of(self, batches: DataFrame, aggregate: bool = False) -> DataFrame:
+        """The cleaned rows, or aggregates, saved for `batches` (file_id, landing_day)."""
+        table = self.aggregate_snapshots() if aggregate else self.cleaned_snapshots()
+        return parquet.in_partitions(table, "landing_day", batches).join(batches.select("file_id").distinct(), "file_id", "left_semi")
+
+    def saved_batches(self) -> DataFrame:
+        """The batches with whole snapshots: file_id, n_rows, landing_day."""
+        entries = parquet.read_with_schema(self.spark, self.saved_batches_path, SAVED_BATCHES_SCHEMA)
+        last = entries.groupBy("file_id").agg(F.max_by(F.struct("n_rows", "landing_day"), "saved_at").alias("_last"))
+        return last.select("file_id", "_last.*")
 
     def cleaned_snapshots(self) -> DataFrame:
         return parquet.read_with_schema(self.spark, self.cleaned_snapshot_path, CLEANED_SNAPSHOT_SCHEMA)
@@ -182,20 +240,15 @@ class Warehouse:
 
     def write_quarantine(self, rejected: DataFrame) -> None:
         parquet.create_if_absent(self.spark, self.quarantine_path, QUARANTINE_SCHEMA, ["landing_day"])
-        parquet.merge_partitions(
-            self.spark, self.quarantine_path, QUARANTINE_SCHEMA, rejected, ["file_id", "line_no"],
-            ["landing_day"], self.root,
-        )
+        parquet.merge_partitions(self.spark, self.quarantine_path, QUARANTINE_SCHEMA, rejected, ["file_id", "line_no"], "landing_day")
 
     def quarantine(self) -> DataFrame:
         return parquet.read_with_schema(self.spark, self.quarantine_path, QUARANTINE_SCHEMA)
 
     def write_run_log(self, outcomes: DataFrame) -> None:
         parquet.create_if_absent(self.spark, self.run_log_path, RUN_LOG_SCHEMA, ["run_day"])
-        parquet.merge_partitions(
-            self.spark, self.run_log_path, RUN_LOG_SCHEMA,
-            outcomes.withColumn("run_day", F.to_date("started_at")), ["run_id"], ["run_day"], self.root,
-        )
+        runs = outcomes.withColumn("run_day", F.to_date("started_at"))
+        parquet.merge_partitions(self.spark, self.run_log_path, RUN_LOG_SCHEMA, runs, ["run_id"], "run_day")
 
     def run_log(self) -> DataFrame:
         return parquet.read_with_schema(self.spark, self.run_log_path, RUN_LOG_SCHEMA)

@@ -8,10 +8,10 @@ FILES = "file_id bigint, zone string, path string, modified_at timestamp_ntz, n_
 LINES = "file_id bigint, line_no int, line string"
 
 
-def landing(spark, files_text, start=dt.datetime(2025, 3, 1, 18, 0, 0)):
-    """files_text: list of (path, text) in landing order, all in zone 'z1'."""
+def landing(spark, files_text, start=dt.datetime(2025, 3, 1, 18, 0, 0), first_id=1):
+    """files_text: list of (path, text) in landing order, all in zone 'z1'; file ids count from `first_id`."""
     files, lines = [], []
-    for i, (path, text) in enumerate(files_text, start=1):
+    for i, (path, text) in enumerate(files_text, start=first_id):
         body = text.split("\n") if text else []
         files.append((i, "z1", path, start + dt.timedelta(hours=i), sum(len(b.encode()) + 1 for b in body)))
         lines += [(i, n, b) for n, b in enumerate(body, start=1)]

@@ -5,11 +5,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.plans import parse_jobs
 from ledgerloom.plans.feed import FeedPlan
 from ledgerloom.sinks.work import shared_dir
-from ledgerloom.streaming.drift_alerts import read_alerts, start_drift_alerts
+from ledgerloom.streaming.alerts import DRIFT_ALERTS, read_alerts, start_drift_alerts
 from tests.helpers import landing
 
 HEADER = "date,product_id,quantity,price"
@@ -46,18 +47,20 @@ def test_stream_takes_late_and_crlf_files_once(spark):
     base = tempfile.mkdtemp(prefix="late-files-")
     landing_root, alerts, checkpoint = f"{base}/landing", f"{base}/alerts", f"{base}/checkpoint"
 
-    def deliver(name, when, text):
-        path = f"{landing_root}/z1/incoming/{name}"
+    def deliver(name, file_id, when, text):
+        path = f"{landing_root}/zone=z1/landed_at={when}/file_id={file_id}/name={name}/part-0.txt"
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "wb") as out:
             out.write(text)
-        os.utime(path, (when, when))
+        os.utime(path, (file_id, file_id))
 
     run = lambda: start_drift_alerts(spark, landing_root, alerts, checkpoint).awaitTermination()
-    deliver("new.csv", 2_000_000, b"\xef\xbb\xbfdate,product_id,quantity,price,discount\r\n2025-03-01,P1,1,1.00,5\r\n")
+    deliver("_new.csv", 9_000_000, "2025-03-02 18%3A00%3A00", b"\xef\xbb\xbfdate,product_id,quantity,price,discount\r\n2025-03-01,P1,1,1.00,5\r\n")
     run()
-    deliver("late.csv", 1_000_000, b"date,product_id,quantity,price,discount\n\xff,P1,1,1.00,5")
+    deliver("late.csv", 1_000_000, "2025-03-01 18%3A00%3A00", "date,product_id,quantity,price,größe\n\u00ff,P1,1,1.00,5".encode())
+    deliver("broken.csv", 1_000_001, "2025-03-01 18%3A00%3A00", b"date,product_id,quantity,price,discount\n\xff,P1,1,1.00,5")
     run()
     run()
-    got = read_alerts(spark, alerts).select("dropped", "added").collect()
-    assert [tuple(r) for r in got] == [("discount", ""), ("discount", "")]
+    got = read_alerts(spark, alerts, DRIFT_ALERTS).select("file_id", "zone", F.col("modified_at").cast("string"), "dropped", "added").collect()
+    # The broken file can't be read as text, so it has no header; it raises a load failure instead.
+    assert sorted(tuple(r) for r in got) == [(1_000_000, "z1", "2025-03-01 18:00:00", "größe", ""), (9_000_000, "z1", "2025-03-02 18:00:00", "discount", "")]
