@@ -9,7 +9,10 @@ attention never crosses documents and no batch needs padding.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,6 +28,10 @@ SLICE = 4_000_000  # bytes of text that a task tokenizes at a time
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
+# No token holds both a letter and a stop or comma after it, so "word," need not be remembered, too.
+_BEFORE_STOP = re.compile(rb"(?<=[A-Za-z])(?=[.,])")
+
+
 class WordTokenizer:
     """Token ids of texts for a vocabulary that drops white space, so that a text's ids are those of
     its words. Words are remembered: a corpus has far fewer different words than words."""
@@ -45,13 +52,13 @@ class WordTokenizer:
     def _learn(self, words: list[bytes]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
-        self.ids = np.concatenate([self.ids, *[np.array(i, np.uint32) for i in found]])
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
         self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(i) for i in found]))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if len(self.places) > self.LIMIT:
             self._forget()
-        split = [t.split() for t in texts]
+        split = [_BEFORE_STOP.sub(b" ", t).split() for t in texts]
         words = [w for s in split for w in s]
         if not words:
             return [np.empty(0, np.uint32) for _ in texts]
@@ -67,6 +74,12 @@ class WordTokenizer:
         return np.split(ids, edges[:-1])
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> WordTokenizer:
+    """One for all tasks that a worker process runs, so that they share the words it knows."""
+    return WordTokenizer(vocabulary)
+
+
 def piece_lengths(tokens: int, full: int = FULL) -> list[int]:
     """The lengths of a document's pieces: full sequences, then falling powers of two."""
     rest = tokens % full
@@ -87,7 +100,7 @@ def _slices(sizes: list[int], most: int) -> Iterator[slice]:
 
 def _cut(vocabulary: str, full: int) -> Callable:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(vocabulary)
+        tokenizer = _tokenizer(vocabulary)
         for batch in batches:
             texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch["text"]]
             for part in _slices([len(t) for t in texts], SLICE):

@@ -10,7 +10,7 @@ from ledgerloom.llm.packing import END, VOCABULARY, pack_documents, piece_length
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 ODD = ["", None, " \t\n", "It's 3.5 km — ça va? ＡＢＣ ﬁ", "a\u0085b c d \x1ce \x1f", "é ́x İI ΣΑΣ", "<|endoftext|>x <|startoftext|>",
-       "word " * 5000, "x" * 9000, "ß" * 3 + "\x00 \x00", "日本語 テキスト", "don't we'll 'sx"]
+       "word " * 5000, "x" * 9000, "ß" * 3 + "\x00 \x00", "日本語 テキスト", "don't we'll 'sx", "end., a.b,.c é, x,1.5 A.\u0301"]
 
 
 def test_round_trip(spark):
