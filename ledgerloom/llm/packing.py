@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -57,11 +57,12 @@ class WordTokenizer:
         words = [w for s in split for w in s]
         if not words:
             return [np.empty(0, np.uint32) for _ in texts]
-        codes, different = pd.factorize(np.array(words, dtype=object))
-        new = [w for w in different if w not in self.places]
-        if new:
-            self._learn(new)
-        place = np.array([self.places[w] for w in different])[codes]
+        place = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(place < 0)
+        if len(missing):
+            new = [words[i] for i in missing]
+            self._learn(list(dict.fromkeys(new)))
+            place[missing] = np.fromiter(map(self.places.get, new), np.int64, len(new))
         first, size = self.starts[place], self.starts[place + 1] - self.starts[place]
         ends = np.cumsum(size)
         ids = self.ids[np.arange(ends[-1]) + np.repeat(first - (ends - size), size)]
