@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.slices import slices
 from ledgerloom.sources.tables import read_table
 
 FULL = 2048
@@ -82,24 +83,12 @@ def piece_lengths(tokens: int, full: int = FULL) -> list[int]:
     return [full] * (tokens // full) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
-def _slices(sizes: list[int], most: int) -> Iterator[slice]:
-    """Consecutive rows of up to `most` bytes together; a longer row comes alone."""
-    start, held = 0, 0
-    for i, size in enumerate(sizes):
-        if i > start and held + size > most:
-            yield slice(start, i)
-            start, held = i, 0
-        held += size
-    if start < len(sizes):
-        yield slice(start, len(sizes))
-
-
 def _cut(vocabulary: str, full: int) -> Callable:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(vocabulary)
         for batch in batches:
             texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch["text"]]
-            for part in _slices([len(t) for t in texts], SLICE):
+            for part in slices([len(t) for t in texts], SLICE):
                 rows = []
                 for doc_id, ids in zip(batch["doc_id"].iloc[part], tokenizer.encode(texts[part])):
                     ids, start = np.append(ids, np.uint32(END)).astype("<u4"), 0
