@@ -29,6 +29,7 @@ BEST = 2000  # phrases returned per language
 CHUNK = 64  # words of a chunk, on average
 SLICE = 4_000_000  # bytes of text that a task cuts at a time
 PER_RANGE = 4_000_000  # hashed phrases that a task adds up at a time
+HELD = 500_000  # spelled phrases that a task holds
 FILTER_BITS = 26  # of the filter for phrases that may be frequent: 8 MB at every size
 
 _BREAK = b"\xff"  # between pieces of text; no UTF-8 text holds this byte
@@ -158,21 +159,33 @@ def _frequent_places(least: int) -> Callable:
 
 
 def _spelled(bits: int, held: np.ndarray) -> Callable:
-    """The phrases in places that may hold a frequent one, with their counts."""
+    """The phrases in places that may hold a frequent one, with their counts. A task spells a phrase when
+    it first meets it, and hands it on once it has seen all its chunks, or HELD phrases."""
     def spelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, times, spellings = np.empty(0, np.uint64), np.empty(0, np.int64), []
         for batch in batches:
-            phrases = _Phrases(batch)
-            langs, rows = batch["lang"].to_numpy(), []
+            phrases, langs = _Phrases(batch), batch["lang"].to_numpy()
             for n, (start, hashes) in enumerate(zip(phrases.starts, phrases.hashes), start=1):
                 slots = _slots(hashes >> np.uint64(64 - bits))
                 some = (held[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
                 start = start[some]
-                _, first, same = np.unique(hashes[some], return_index=True, return_inverse=True)
-                times = np.zeros(len(first), np.int64)
-                np.add.at(times, same, phrases.times[phrases.chunk[start]])
-                rows.append(pd.DataFrame({"lang": langs[phrases.chunk[start[first]]], "n_words": n, "times": times,
-                                          "phrase": [b" ".join(phrases.tokens[i:i + n]).decode("utf-8", "replace") for i in start[first]]}))
-            yield pd.concat(rows)
+                different, first, same = np.unique(hashes[some], return_index=True, return_inverse=True)
+                new = ~np.isin(different, known)
+                first = start[first[new]]
+                spellings.append(pd.DataFrame({
+                    "hash": different[new], "lang": langs[phrases.chunk[first]], "n_words": n,
+                    "phrase": [b" ".join(phrases.tokens[i:i + n]).decode("utf-8", "replace") for i in first]}))
+                counts = np.bincount(same, phrases.times[phrases.chunk[start]], len(different)).astype(np.int64)
+                known, times = _add_up(np.append(known, different), np.append(times, counts))
+            if len(known) > HELD:
+                yield listed(known, times, spellings)
+                known, times, spellings = known[:0], times[:0], []
+        if len(known):
+            yield listed(known, times, spellings)
+
+    def listed(known: np.ndarray, times: np.ndarray, spellings: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(spellings)
+        return rows.assign(times=times[np.searchsorted(known, rows["hash"].to_numpy())]).drop(columns="hash")
 
     return spelled
 
