@@ -15,7 +15,7 @@ from ledgerloom.plans.parse_jobs import run_metrics_of
 from ledgerloom.sources.tables import read_table
 
 
-def _data_line_counts(plan: FeedPlan) -> DataFrame:
+def data_line_counts(plan: FeedPlan) -> DataFrame:
     lines = plan.landing.lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
     return lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("data_lines"))
 
@@ -26,7 +26,7 @@ def header_shape_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = plan.headers.select("file_id", "header").join(
         plan.candidates.select("file_id", "zone", "modified_at"), "file_id"
     )
-    files = files.join(_data_line_counts(plan), "file_id", "left")
+    files = files.join(data_line_counts(plan), "file_id", "left")
     return files.groupBy("header").agg(
         F.count(F.lit(1)).alias("files"),
         F.coalesce(F.sum("data_lines"), F.lit(0)).cast("long").alias("data_lines"),
