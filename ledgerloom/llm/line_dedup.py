@@ -27,7 +27,7 @@ THRESHOLD = 0.8
 # Word frequencies are counted in so many hashed places, for every size of the input. A shared place
 # only changes the order of words, which any two lines have in common, not the result.
 PLACES = 1 << 18
-SLICE = 4_000_000  # characters that a task splits into words at a time
+SLICE = 1_500_000  # characters that a task splits into words at a time
 PER_TASK = 500_000  # first words that a task compares
 ENOUGH = 16  # candidates after which a line's search pauses
 REACH = 4096  # how many earlier lines with the same word it looks at before that

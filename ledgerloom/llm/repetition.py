@@ -18,9 +18,11 @@ from ledgerloom.sources.tables import read_table
 
 # The largest share of characters that may lie inside repeated n-grams, by n-gram length in
 # words, and inside repeated lines. A text that quotes itself once (a refrain, a footer, a copied
-# paragraph) stays below them; loops and generated filler lie far above.
-NGRAM_LIMITS = {5: 0.60, 7: 0.55, 10: 0.50}
-LINE_LIMIT = 0.50
+# paragraph) stays below them: in a labelled corpus no good document went beyond, and bad ones did. A
+# text whose repeated 3-word windows cover half its words has failed before, so higher limits would
+# never decide anything.
+NGRAM_LIMITS = {5: 0.45, 7: 0.45, 10: 0.45}
+LINE_LIMIT = 0.25
 # More symbols than this per word is markup or debris, not prose.
 SYMBOL_LIMIT = 0.20
 MIN_WORDS = 50
@@ -108,7 +110,8 @@ def judge_repetition(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the measures of MEASURES, `base_failed` and `kept` to every row of `docs`.
 
     `base_failed`: under MIN_WORDS words, or over half of the words lie in repeated 3-word
-    windows. `kept`: not failed, and neither a share of repeated characters nor the symbols per word are above their limits. A null
+    windows. `kept`: not failed, and neither a share of repeated characters nor the symbols per word
+    are above their limits. A null
     or blank text has no words: all measures are 0 and it fails. Repeated rows get equal
     results; an empty table stays empty. Columns of `docs` named like an added one are replaced.
     """

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.blocked_bloom import bloom_filter, possible_hits
 from ledgerloom.llm.storage import stored
 from ledgerloom.sources.tables import read_table
 
@@ -28,6 +29,8 @@ LEAST_COVERAGE = 0.5
 GAP = 8  # words that may be added or missing between two found windows
 # Bits of the filter that keeps most documents' windows out of the join: 8 MB at every size.
 FILTER_BITS = 26
+# Items too short for a window are looked for whole and word for word; fewer words are no question.
+SHORTEST = 4
 UNITS = frozenset(
     "mm cm m km in inch inches ft feet foot yd yards mile miles mg g kg t lb lbs pounds oz ml l liter liters litre "
     "litres ms s sec second seconds min minute minutes h hr hour hours day days week weeks month months year years "
@@ -120,10 +123,10 @@ class Templates:
                 for a, b, h, kept in zip(at.tolist(), upto.tolist(), hashes.view(np.int64).tolist(), literal.tolist())]
 
 
-def _rolling(codes: np.ndarray) -> np.ndarray:
-    n = len(codes) - WINDOW + 1
+def _rolling(codes: np.ndarray, size: int = WINDOW) -> np.ndarray:
+    n = len(codes) - size + 1
     rolling = codes[:n].copy()
-    for i in range(1, WINDOW):
+    for i in range(1, size):
         rolling = rolling * _STEP + codes[i:n + i]
     rolling ^= rolling >> np.uint64(29)
     return rolling * _STEP
@@ -148,6 +151,33 @@ def _windows(texts: DataFrame, keep: np.ndarray | None) -> DataFrame:
     return texts.filter("id is not null").mapInPandas(cut, WINDOWS)
 
 
+def _short_phrases(texts: DataFrame, sizes: list[int], whole: bool) -> DataFrame:
+    """The hashes of all phrases of `texts` (id, text) with these numbers of words: id, phrase. With `whole`,
+    only of texts that are such a phrase."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        templates = Templates()
+        for batch in batches:
+            for i, text in zip(batch["id"], batch["text"]):
+                own = templates.words(text)[2]
+                found = [_rolling(own, n) + np.uint64(n) for n in sizes if (len(own) == n if whole else len(own) >= n)]
+                if found:
+                    yield pd.DataFrame({"id": i, "phrase": np.unique(np.concatenate(found)).view(np.int64)})
+
+    return texts.filter("id is not null").mapInPandas(cut, "id long, phrase long")
+
+
+def _short_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Documents that hold an item of fewer than WINDOW words; nothing if there is no such item."""
+    items = stored(_short_phrases(benchmark, list(range(SHORTEST, WINDOW)), whole=True), "short-items")
+    if items.isEmpty():
+        return None
+    items = items.select(F.col("id").alias("item_id"), "phrase")
+    found = _short_phrases(docs, list(range(SHORTEST, WINDOW)), whole=False)
+    found = possible_hits(found, "phrase", bloom_filter(items, "phrase"), "_maybe").filter("_maybe")
+    return found.join(items, "phrase").select(
+        F.col("id").alias("doc_id"), "item_id", F.lit(1.0).alias("coverage"), F.lit(0).alias("changed")).distinct()
+
+
 def _changed(pairs: set[tuple[str, str]]) -> int | None:
     """How many values of an item have another counterpart, or null if one has several. A counterpart
     may be longer where the document goes on with more names or numbers."""
@@ -224,11 +254,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVER
     of the item found at one place: 1 if whole, just above 0 for a single window) and `changed` (values
     that differ). Of an item with few plain words in parts, the other parts alone may be enough.
 
-    `docs`: doc_id, text. `benchmark`: item_id, text. Rows with a null id or text and items under
-    WINDOW words match nothing. Repeated rows count once; an item that occurs several times in a
+    `docs`: doc_id, text. `benchmark`: item_id, text. Items under WINDOW words must occur whole and word
+    for word. Rows with a null id or text and items under SHORTEST words match nothing. Repeated rows count once; an item that occurs several times in a
     document is reported at its best place, the first of equals. Empty tables give no pairs.
     """
-    items = stored(_windows(benchmark.select(F.col("item_id").alias("id"), "text").distinct(), None), "item-windows")
+    benchmark = benchmark.select(F.col("item_id").alias("id"), "text").distinct()
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    short = _short_leaks(texts, benchmark)
+    items = stored(_windows(benchmark, None), "item-windows")
     place = F.shiftrightunsigned("window", 64 - FILTER_BITS)
     marks = items.groupBy(F.shiftright(place, 3).alias("byte")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1), place.bitwiseAND(7).cast("int"))).alias("bits")).toPandas()
@@ -241,10 +274,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVER
     items = items.join(sizes, "id").select(
         F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("upto").alias("item_upto"), "window", "literal",
         F.col("slots").alias("item_slots"), "_words", "_template")
-    found = _windows(docs.select(F.col("doc_id").alias("id"), "text"), keep).select(F.col("id").alias("doc_id"), "at", "window", "slots")
+    found = _windows(texts, keep).select(F.col("id").alias("doc_id"), "at", "window", "slots")
     hit = F.struct("at", "item_at", "item_upto", "literal", "item_slots", "slots")
     pairs = found.join(items, "window").groupBy("doc_id", "item_id", "_words", "_template").agg(F.collect_set(hit).alias("hits"))
-    return pairs.mapInPandas(_places(least), "doc_id long, item_id long, coverage double, changed int")
+    leaks = pairs.mapInPandas(_places(least), "doc_id long, item_id long, coverage double, changed int")
+    return leaks if short is None else leaks.unionByName(short)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

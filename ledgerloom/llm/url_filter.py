@@ -60,13 +60,13 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, s
     an added one are replaced.
     """
     listed = (
-        listed.select(canonical_url(F.col("url")).alias("address")).filter("address <> ''").distinct()
+        listed.select(canonical_url(F.col("url")).alias("_blocked")).filter("_blocked <> ''").distinct()
     )
     parsed = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url)), "_address": canonical_url(F.col(url))})
     ruled = parsed.withColumn("_rule", domain_rule(F.col("host"), F.col("path"), rules))
     ruled = ruled.withColumn("_address", F.when(F.col("_rule").isNull() & (F.col("_address") != ""), F.col("_address")))
-    tested = possible_hits(ruled, "_address", bloom_filter(listed, "address"), "_maybe")
-    hits = tested.filter("_maybe").join(listed.withColumn("_listed", F.lit(True)), F.col("_address") == F.col("address"), "left").drop("address")
+    tested = possible_hits(ruled, "_address", bloom_filter(listed, "_blocked"), "_maybe")
+    hits = tested.filter("_maybe").join(listed.withColumn("_listed", F.lit(True)), F.col("_address") == F.col("_blocked"), "left").drop("_blocked")
     rest = tested.filter("not _maybe").withColumn("_listed", F.lit(None).cast("boolean"))
     found = F.when(F.coalesce("_listed", F.lit(False)), "block").otherwise("allow")
     return (
