@@ -47,7 +47,7 @@ def domain_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) ->
         domain, _, rest = rule.partition("/")
         inside = ((host == domain) | host.endswith("." + domain)) & path.startswith("/" + rest)
         fits.append(F.when(inside, F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"))))
-    return F.coalesce(*fits, F.lit(None))
+    return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url") -> DataFrame:
