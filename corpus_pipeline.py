@@ -46,13 +46,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with the number of copies that it takes of each."""
+    """The documents of the mix, with the number of copies that it takes of each, in place of a column
+    of that name."""
     sized = docs.withColumn("_size", word_count(F.col("text")))
     mix = mix_sources(sized.select("doc_id", "source", F.col("_size").alias("size")))
     taken = mix.filter("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_words"), "copies").distinct()
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_words"), F.col("copies").alias("_copies")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_size") == F.col("_words"))
-    return sized.join(taken, same).select(*docs.columns, "copies")
+    mixed = sized.join(taken, same).withColumn("copies", F.col("_copies"))
+    return mixed.select(*[c for c in docs.columns if c != "copies"], "copies")
 
 
 STAGES = [
