@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame
 from ledgerloom.sinks.work import shared_dir
 
 
+# Python workers take rows in batches of up to so many bytes, as some texts are very long.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet in a new shared folder and return it as read back.
 
@@ -19,6 +23,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     here keeps the shuffles of many steps from adding up on the executors' disks.
     """
     path = shared_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    settings = df.sparkSession.conf
+    before = settings.get(BATCH_LIMIT)
+    settings.set(BATCH_LIMIT, str(BATCH_BYTES))
+    try:
+        df.write.parquet(path)
+    finally:
+        settings.set(BATCH_LIMIT, before)
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
