@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.blocked_bloom import bloom_filter, possible_hits
 from ledgerloom.llm.storage import stored
+from ledgerloom.llm.workers import tidy, tidy_group
 from ledgerloom.sources.tables import read_table
 
 THRESHOLD = 0.8
@@ -70,7 +71,7 @@ def _count_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _frequencies(docs: DataFrame) -> np.ndarray:
     """For each place of the hashed words, how frequent they are, on a logarithmic scale. The
     driver gets PLACES counts at most."""
-    counts = docs.mapInPandas(_count_places, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = docs.mapInPandas(tidy(_count_places), "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     levels = np.zeros(PLACES, dtype=np.uint8)
     levels[counts["place"].to_numpy()] = 4 * np.log2(counts["n"].to_numpy() + 1.0)
     return levels
@@ -209,7 +210,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame
     pairs = pairs.select(place.alias("place"), early.alias("early"))
     ends = stored(pairs.select("place").unionByName(pairs.select(F.col("early").alias("place"))).distinct(), "compared-places")
     some = possible_hits(docs, "doc_id", bloom_filter(ends.select("place.doc_id"), "doc_id"), "_maybe").filter("_maybe").drop("_maybe")
-    lines = some.mapInPandas(_compared_words, "doc_id long, line_no int, words array<long>").select(place.alias("place"), "words")
+    lines = some.mapInPandas(tidy(_compared_words), "doc_id long, line_no int, words array<long>").select(place.alias("place"), "words")
     lines = stored(possible_hits(lines, "place", bloom_filter(ends, "place"), "_maybe").filter("_maybe").drop("_maybe"), "compared-lines")
     sides = pairs.join(lines, "place").join(lines.select(F.col("place").alias("early"), F.col("words").alias("others")), "early")
     common = F.size(F.array_intersect("words", "others"))
@@ -250,13 +251,13 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null and text is not null")
     fields = "doc_id long, line_no int, n int, key long, low long, high long, first array<long>"
-    lines = stored(docs.mapInPandas(_word_sets(_frequencies(docs), threshold), fields), "word-sets")
+    lines = stored(docs.mapInPandas(tidy(_word_sets(_frequencies(docs), threshold)), fields), "word-sets")
     earliest = F.min(F.struct(*PLACE, "low", "high", "first")).alias("line")
     sets = stored(lines.groupBy("key", "n").agg(earliest).select("n", "line.*"), "distinct-lines")
 
     tasks = 1 + (sets.agg(F.sum(F.size("first"))).first()[0] or 0) // PER_TASK
-    packed = sets.mapInPandas(_deal(tasks), "task long, " + ", ".join(f"{c} binary" for c in _PACKED))
-    found = packed.groupBy("task").applyInPandas(_compare(threshold), "doc_id long, line_no int, early_doc long, early_line int")
+    packed = sets.mapInPandas(tidy(_deal(tasks)), "task long, " + ", ".join(f"{c} binary" for c in _PACKED))
+    found = packed.groupBy("task").applyInPandas(tidy_group(_compare(threshold)), "doc_id long, line_no int, early_doc long, early_line int")
     found = stored(found.distinct(), "line-pairs")
     near = _confirmed(found.filter("early_doc is not null"), docs, threshold)
     unsure = stored(found.filter("early_doc is null").select(*PLACE).join(near, PLACE, "left_anti"), "unsure-lines")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.blocked_bloom import bloom_filter, possible_hits
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.storage import stored
+from ledgerloom.llm.workers import tidy, tidy_group
 from ledgerloom.sources.tables import read_table
 
 WORDS = 5
@@ -163,7 +164,7 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     rows = docs.filter("doc_id is not null").select(
         F.col("doc_id").alias("id"), "text", F.md5(F.col("text").cast("binary")).alias("digest"))
-    sketched = stored(rows.mapInPandas(_sketch, "id long, digest string, buckets array<long>"), "text-sketches")
+    sketched = stored(rows.mapInPandas(tidy(_sketch), "id long, digest string, buckets array<long>"), "text-sketches")
     texts = sketched.filter(F.size("buckets") > 0).groupBy("digest").agg(
         F.min("id").alias("text_id"), F.any_value("buckets").alias("buckets"))
     texts = stored(texts, "distinct-texts")
@@ -177,7 +178,7 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     held = bloom_filter(shared, "id")
     texts_again = possible_hits(rows.drop("digest"), "id", held, "_maybe").filter("_maybe").drop("_maybe")
     lists = shared.groupBy("id").agg(F.collect_list("bucket").alias("buckets"))  # BANDS at most
-    payload = texts_again.mapInPandas(_payload, "id long, grams binary, hashes binary").join(lists, "id")
+    payload = texts_again.mapInPandas(tidy(_payload), "id long, grams binary, hashes binary").join(lists, "id")
 
     blocks = F.ceil(F.col("n") / F.lit(BLOCK)).cast("int")
     cells = (
@@ -189,7 +190,7 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     groups = 1 + (shared.agg(F.sum(blocks.cast("long"))).first()[0] or 0) // ROWS_PER_GROUP
     linked = stored(
         cells.join(payload, "id").withColumn("_group", F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(groups)))
-        .groupBy("_group").applyInPandas(_compare(threshold), "id long, root long, links long"),
+        .groupBy("_group").applyInPandas(tidy_group(_compare(threshold)), "id long, root long, links long"),
         "text-links",
     )
     links = linked.groupBy(F.col("id").alias("text_id")).agg(F.sum("links").alias("n_links"))

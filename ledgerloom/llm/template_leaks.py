@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.blocked_bloom import bloom_filter, possible_hits
 from ledgerloom.llm.storage import stored
+from ledgerloom.llm.workers import tidy
 from ledgerloom.sources.tables import read_table
 
 WINDOW = 8
@@ -148,7 +149,7 @@ def _windows(texts: DataFrame, keep: np.ndarray | None) -> DataFrame:
             rows = [(i, *w) for i, text in zip(batch["id"], batch["text"]) for w in templates.windows(text, bits)]
             yield pd.DataFrame(rows, columns=["id", "at", "upto", "window", "literal", "slots"])
 
-    return texts.filter("id is not null").mapInPandas(cut, WINDOWS)
+    return texts.filter("id is not null").mapInPandas(tidy(cut), WINDOWS)
 
 
 def _short_phrases(texts: DataFrame, sizes: list[int], whole: bool) -> DataFrame:
@@ -163,7 +164,7 @@ def _short_phrases(texts: DataFrame, sizes: list[int], whole: bool) -> DataFrame
                 if found:
                     yield pd.DataFrame({"id": i, "phrase": np.unique(np.concatenate(found)).view(np.int64)})
 
-    return texts.filter("id is not null").mapInPandas(cut, "id long, phrase long")
+    return texts.filter("id is not null").mapInPandas(tidy(cut), "id long, phrase long")
 
 
 def _short_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
@@ -277,7 +278,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVER
     found = _windows(texts, keep).select(F.col("id").alias("doc_id"), "at", "window", "slots")
     hit = F.struct("at", "item_at", "item_upto", "literal", "item_slots", "slots")
     pairs = found.join(items, "window").groupBy("doc_id", "item_id", "_words", "_template").agg(F.collect_set(hit).alias("hits"))
-    leaks = pairs.mapInPandas(_places(least), "doc_id long, item_id long, coverage double, changed int")
+    leaks = pairs.mapInPandas(tidy(_places(least)), "doc_id long, item_id long, coverage double, changed int")
     return leaks if short is None else leaks.unionByName(short)
 
 
