@@ -80,6 +80,14 @@ def merge_partitions(spark: SparkSession, path: str, schema: StructType, new_row
     staged = read_with_schema(spark, staging, schema)
     keys = staged if replaced is None else replaced
     kept = in_partitions(table, partition_col, keys).join(keys.select(*key_cols).distinct(), key_cols, "left_anti")
-    merged = clustered(kept.unionByName(staged), [partition_col])
+    merged = kept.unionByName(staged)
+    emptied = set()
+    if replaced is not None:
+        values = lambda rows: {r[0] for r in rows.select(partition_col).distinct().collect()}
+        emptied = values(replaced) - values(merged)
+    merged = clustered(merged, [partition_col])
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    columns = StructType([f for f in schema.fields if f.name != partition_col])
+    for value in emptied:  # a dynamic overwrite leaves partitions alone for which it has no rows
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
     remove_own_dir(spark, staging)

@@ -1,10 +1,12 @@
 """The target tables of the sales load, stored as partitioned Parquet under one root folder.
 
-- sales_clean: the row table, append-only.
-- sales_daily_agg: daily totals per (sale_date, product_id), replaced per key by upserts that
-  rewrite only the months they touch. The month is part of the folder names, not of the table.
+- sales_clean: the row table. Loads only append to it; rows leave it if their load is withdrawn.
+- sales_daily_agg: daily totals per (sale_date, product_id), replaced per key by upserts.
+  Both lie in a folder for each month, so that changes rewrite only the months they touch. The month is
+  part of the folder names, not of the tables.
 - row_sources: the batch, file and line that each appended row came from.
 - load_journal: which batches have been loaded, which loads broke off, and in which order they count.
+- withdrawals: which of these batches have been taken back, or are about to be.
 - snapshots (cleaned rows and aggregates per batch, and the list of saved batches), the raw archive,
   the quarantine of rejected rows and the run log sit next to them.
 
@@ -26,8 +28,12 @@ from ledgerloom.contract import (
 )
 from ledgerloom.operators.batches import daily_totals
 from ledgerloom.sinks import parquet
+from ledgerloom.sinks.work import written
 
-STORED_TOTALS_SCHEMA = T.StructType([*TOTALS_TABLE_SCHEMA.fields, T.StructField("sale_month", T.StringType(), False)])
+SALE_MONTH = T.StructField("sale_month", T.StringType(), False)
+STORED_ROWS_SCHEMA = T.StructType([*ROW_TABLE_SCHEMA.fields, SALE_MONTH])
+STORED_TOTALS_SCHEMA = T.StructType([*TOTALS_TABLE_SCHEMA.fields, SALE_MONTH])
+WITHDRAWALS_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType(), False), T.StructField("withdrawn", T.BooleanType(), False)])
 ROW_SOURCES_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType(), False),
@@ -125,6 +131,10 @@ RUN_LOG_SCHEMA = T.StructType(
 )
 
 
+def with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -133,6 +143,7 @@ class Warehouse:
         self.totals_path = f"{self.root}/sales_daily_agg"
         self.row_sources_path = f"{self.root}/row_sources"
         self.journal_path = f"{self.root}/load_journal"
+        self.withdrawals_path = f"{self.root}/withdrawals"
         self.cleaned_snapshot_path = f"{self.root}/snapshots/cleaned"
         self.aggregate_snapshot_path = f"{self.root}/snapshots/aggregate"
         self.saved_batches_path = f"{self.root}/snapshots/batches"
@@ -145,30 +156,40 @@ class Warehouse:
     def create_tables(self) -> None:
         """Create the row and aggregate tables, and what loads note about them, when absent; existing
         data is kept."""
-        parquet.create_if_absent(self.spark, self.rows_path, ROW_TABLE_SCHEMA, [])
+        parquet.create_if_absent(self.spark, self.rows_path, STORED_ROWS_SCHEMA, ["sale_month"])
         parquet.create_if_absent(self.spark, self.totals_path, STORED_TOTALS_SCHEMA, ["sale_month"])
         parquet.create_if_absent(self.spark, self.row_sources_path, ROW_SOURCES_SCHEMA, [])
         parquet.create_if_absent(self.spark, self.journal_path, JOURNAL_SCHEMA, [])
+        parquet.create_if_absent(self.spark, self.withdrawals_path, WITHDRAWALS_SCHEMA, [])
 
     def rows(self) -> DataFrame:
-        return parquet.read_with_schema(self.spark, self.rows_path, ROW_TABLE_SCHEMA)
+        return parquet.read_with_schema(self.spark, self.rows_path, STORED_ROWS_SCHEMA).select(*ROW_TABLE_COLUMNS)
 
     def totals(self) -> DataFrame:
         return parquet.read_with_schema(self.spark, self.totals_path, STORED_TOTALS_SCHEMA).select(*TOTALS_TABLE_COLUMNS)
 
     def append_rows(self, rows: DataFrame) -> None:
         """Append rows; nothing is deduplicated. A null in any column fails the whole append."""
-        parquet.append(rows, self.rows_path, ROW_TABLE_SCHEMA, [])
+        parquet.append(with_month(rows), self.rows_path, STORED_ROWS_SCHEMA, ["sale_month"])
+
+    def remove_rows(self, ids: DataFrame) -> None:
+        """Remove the rows with these ids; only the months that hold some are rewritten."""
+        stored = parquet.read_with_schema(self.spark, self.rows_path, STORED_ROWS_SCHEMA)
+        gone = written(stored.select("id", "sale_month").join(ids.select("id"), "id", "left_semi"), "rows-to-remove")
+        parquet.merge_partitions(self.spark, self.rows_path, STORED_ROWS_SCHEMA, stored.limit(0), ["id"], "sale_month", replaced=gone)
 
     def import_totals(self, totals: DataFrame) -> None:
         """Bring totals stored elsewhere into the still empty totals table."""
-        parquet.append(totals.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM")), self.totals_path, STORED_TOTALS_SCHEMA, ["sale_month"])
+        parquet.append(with_month(totals), self.totals_path, STORED_TOTALS_SCHEMA, ["sale_month"])
 
     def upsert_totals(self, latest: DataFrame) -> None:
         """Replace the totals of every key in `latest` (one row per key), insert new keys, keep
         all other keys; only the months holding a key of `latest` are rewritten."""
-        latest = latest.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
-        parquet.merge_partitions(self.spark, self.totals_path, STORED_TOTALS_SCHEMA, latest, TOTALS_KEY, "sale_month")
+        parquet.merge_partitions(self.spark, self.totals_path, STORED_TOTALS_SCHEMA, with_month(latest), TOTALS_KEY, "sale_month")
+
+    def replace_totals(self, keys: DataFrame, totals: DataFrame) -> None:
+        """Put `totals` in the place of those of all `keys`; a key without new totals goes."""
+        parquet.merge_partitions(self.spark, self.totals_path, STORED_TOTALS_SCHEMA, with_month(totals), TOTALS_KEY, "sale_month", replaced=with_month(keys))
 
     # --- what loads note ---------------------------------------------------------------
     def row_sources(self) -> DataFrame:
@@ -192,6 +213,15 @@ class Warehouse:
         entries = parquet.conform(loads.withColumn("finished", F.lit(finished)), JOURNAL_SCHEMA)
         entries.coalesce(1).write.mode("append").parquet(self.journal_path)
 
+    def withdrawals(self) -> DataFrame:
+        """The batches (batch_id) to take back; `withdrawn` tells whether that is done."""
+        entries = parquet.read_with_schema(self.spark, self.withdrawals_path, WITHDRAWALS_SCHEMA)
+        return entries.groupBy("batch_id").agg(F.max("withdrawn").alias("withdrawn"))
+
+    def note_withdrawals(self, loads: DataFrame, withdrawn: bool) -> None:
+        entries = parquet.conform(loads.withColumn("withdrawn", F.lit(withdrawn)), WITHDRAWALS_SCHEMA)
+        entries.coalesce(1).write.mode("append").parquet(self.withdrawals_path)
+
     # --- snapshots, archive, quarantine, run log ------------------------------------------
     def write_snapshots(self, batches: DataFrame, cleaned: DataFrame) -> None:
         """Replace the snapshots of `batches` (file_id, landing_day): first their `cleaned` rows, then
