@@ -8,7 +8,8 @@ p-value is that of its worst test, corrected for taking the worst of three.
 Random tokens have evenly spread p-values; words, names and paths pile up near zero. For each
 encoding and length class this shows how many of the tokens above a threshold are not random
 (Storey's estimate), and the lowest threshold with few enough false discoveries is taken. Short
-tokens, on which the tests have little power, thus need a higher p-value than long ones.
+tokens, on which the tests have little power, thus need a higher p-value than long ones. Copies of a
+token count once, and some random tokens are added to each class, so one rule serves any number of them.
 """
 
 from __future__ import annotations
@@ -44,9 +45,9 @@ ENCODINGS = (
 LENGTH_CLASSES = (24, 32, 48, 64)
 BINS = 50
 FALSE_DISCOVERIES = 0.10
-# Too few tokens tell nothing about the others of their class. They are judged one by one, at a p-value
-# that 19 of 20 random tokens exceed.
-FEW_TOKENS, ALONE = 100, 0.05
+# So many random tokens, with evenly spread p-values, are counted with every class. A class with few tokens
+# of its own follows them, and they hardly matter in one with many.
+REFERENCE_TOKENS = 20
 
 
 def match_spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -111,9 +112,8 @@ def _length_class(token: Column) -> Column:
 def discovery_thresholds(tokens: DataFrame, most: float = FALSE_DISCOVERIES) -> dict[tuple[str, int], float]:
     """The lowest p-value to accept, by encoding and length class.
 
-    `tokens`: encoding, length_class, p. The driver gets one count per encoding, length class
-    and bin at most. A class of fewer than FEW_TOKENS takes the fixed value ALONE if it shows no threshold
-    of its own; a larger one in which no threshold is good enough is left out.
+    `tokens`: encoding, length_class, p, each token once. The driver gets one count per encoding,
+    length class and bin at most. Every class has a threshold.
     """
     counted: dict[tuple[str, int], list[int]] = {}
     bins = F.least(F.floor(F.col("p") * BINS), F.lit(BINS - 1)).cast("int")
@@ -122,13 +122,11 @@ def discovery_thresholds(tokens: DataFrame, most: float = FALSE_DISCOVERIES) ->
     found = {}
     for key, counts in counted.items():
         random = 2 * sum(counts[BINS // 2:])  # p-values of random tokens are spread evenly
-        for i in range(1, BINS // 2 + 1):
-            above = sum(counts[i:])
-            if above and max(0.0, above - random * (1 - i / BINS)) <= most * above:
+        for i in range(1, BINS // 2 + 1):  # above the middle, all count as random
+            above, evenly = sum(counts[i:]), 1 - i / BINS
+            if above - random * evenly <= most * (above + REFERENCE_TOKENS * evenly):
                 found[key] = i / BINS
                 break
-        if key not in found and sum(counts) < FEW_TOKENS:
-            found[key] = ALONE
     return found
 
 
@@ -147,7 +145,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     plain = lambda spans: F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"]))
     in_order = lambda spans: plain(F.array_sort(F.transform(spans, key)))
     judged = lambda s: F.struct(s["start"], s["kind"], s["end"], _length_class(s["value"]).alias("length_class"),
-                                randomness(s["value"]).alias("test"))
+                                randomness(s["value"]).alias("test"), F.xxhash64(s["value"]).alias("token"))
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     scanned = stored(
         docs.withColumn("base", in_order(base))
@@ -155,7 +153,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("_tokens", F.transform(F.filter("_tokens", apart), judged)),
         "secret-spans",
     )
-    tokens = scanned.select(F.explode("_tokens").alias("t")).select("t.length_class", "t.test.encoding", "t.test.p")
+    tokens = scanned.select(F.explode("_tokens").alias("t")).select("t.length_class", "t.test.encoding", "t.test.p", "t.token").distinct()
     limits = discovery_thresholds(tokens)
     accepts = lambda t: reduce(
         lambda c, item: c | ((t["test"]["encoding"] == item[0][0]) & (t["length_class"] == item[0][1]) & (t["test"]["p"] >= item[1])),

@@ -3,7 +3,7 @@
 import random
 import string
 
-from ledgerloom.llm.secrets import find_secrets
+from ledgerloom.llm.secrets import discovery_thresholds, find_secrets
 from ledgerloom.llm.template_leaks import find_leaks
 from ledgerloom.llm.url_filter import judge_urls
 
@@ -29,6 +29,24 @@ def test_random_keys_alone_in_their_class(spark):
     assert found >= 9
 
 
+def test_thresholds_follow_one_rule_at_any_size(spark):
+    """One token more never changes whether a class has a threshold, and hardly the threshold."""
+    limits = []
+    for n in (98, 99, 100, 101):
+        tokens = spark.range(n).selectExpr("'base64' encoding", "1 length_class", "0.06 + 0.3 * id / 101 p")
+        limits.append(discovery_thresholds(tokens)[("base64", 1)])
+    assert max(limits) - min(limits) < 0.021
+
+
+def test_copies_of_a_key_are_found_like_one(spark):
+    """Made-up keys: pasting the table many times over changes no document's spans."""
+    draw = random.Random(5)
+    rows = [(k, "see " + "".join(draw.choices(string.ascii_letters + string.digits, k=40)) + " here") for k in range(4)]
+    spans = lambda copies: {(r.doc_id, tuple(s.kind for s in r.found))
+                            for r in find_secrets(spark.createDataFrame(rows * copies, "doc_id long, text string")).collect()}
+    assert spans(1) == spans(60)
+
+
 def test_columns_named_like_inner_ones(spark):
     pages = spark.createDataFrame([(1, "http://a.org/x", "main street"), (2, "http://b.org/y", None)], "page_id long, url string, address string")
     listed = spark.createDataFrame([("http://a.org/x",)], "url string")
