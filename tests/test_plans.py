@@ -3,6 +3,7 @@ joined to per-file tables without a shuffle (at this size), and a partial aggreg
 single exchange of the summary."""
 
 from ledgerloom.plans import parse_jobs
+from ledgerloom.plans.feed import FeedPlan
 
 
 def test_flagship_plan(spark, data_root):
@@ -22,3 +23,9 @@ def test_validation_has_no_python(spark, data_root):
     df = parse_jobs.batch_validation_report(spark, f"{data_root}/sf0.001")
     df.collect()
     assert "PythonUDF" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_number_rules_are_not_generated_for_every_row(spark, data_root):
+    """They stand in a lambda function, as the JVM doesn't compile very long generated code."""
+    plan = FeedPlan.from_tables(spark, f"{data_root}/sf0.001").coerced._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract(lambda" in plan and "regexp_extract(_s_" not in plan and "regexp_replace(_s_" not in plan
