@@ -2,7 +2,7 @@
 joined to per-file tables without a shuffle (at this size), and a partial aggregate before the
 single exchange of the summary."""
 
-from ledgerloom.plans import parse_jobs
+from ledgerloom.plans import parse_jobs, schedule_jobs
 from ledgerloom.plans.feed import FeedPlan
 
 
@@ -29,3 +29,10 @@ def test_long_number_rules_are_not_generated_for_every_row(spark, data_root):
     """They stand in a lambda function, as the JVM doesn't compile very long generated code."""
     plan = FeedPlan.from_tables(spark, f"{data_root}/sf0.001").coerced._jdf.queryExecution().optimizedPlan().toString()
     assert "regexp_extract(lambda" in plan and "regexp_extract(_s_" not in plan and "regexp_replace(_s_" not in plan
+
+
+def test_run_reports_parse_the_feed_once(spark, data_root):
+    """What a report reads several times is written down by then, so it doesn't go back to the raw lines."""
+    for report in (schedule_jobs.zone_freshness,):
+        plan = report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        assert "trim(" not in plan  # the first step of parsing a cell
