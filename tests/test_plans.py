@@ -33,6 +33,6 @@ def test_long_number_rules_are_not_generated_for_every_row(spark, data_root):
 
 def test_run_reports_parse_the_feed_once(spark, data_root):
     """What a report reads several times is written down by then, so it doesn't go back to the raw lines."""
-    for report in (schedule_jobs.zone_freshness,):
+    for report in (schedule_jobs.zone_freshness, schedule_jobs.run_outcome_report):
         plan = report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
         assert "trim(" not in plan  # the first step of parsing a cell
