@@ -36,7 +36,7 @@ def start_drift_alerts(spark: SparkSession, landing_root: str, alerts_path: str,
                        contract: FeedContract = SALES_CONTRACT, available_now: bool = True, packed: bool = False) -> StreamingQuery:
     """An alert for every file in the delivery folders, or `packed` deliveries, whose header drifts from the contract."""
     def alert(files: DataFrame, number: int) -> None:
-        plan = FeedPlan(landing_from_contents(files), contract)
+        plan = FeedPlan(landing_from_contents(files, headers_only=True), contract)
         _write(drift_alerts(plan.headers, plan.candidates, contract), alerts_path, number)
 
     return start_stream(delivery_stream(spark, landing_root, packed), alert, checkpoint, available_now)
