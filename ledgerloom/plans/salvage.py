@@ -41,7 +41,9 @@ def lenient_headers(headers: DataFrame, contract: FeedContract) -> DataFrame:
 def left_out_lines(plan: FeedPlan) -> DataFrame:
     """The data lines that a load doesn't append: dropped ones, and all lines of failed files."""
     files = written(plan.validation.select("file_id", "loadable"), "validation")
-    return plan.marked.join(files, "file_id").filter("dropped or not loadable").select("file_id", "line_no", "line")
+    dropped = plan.marked.filter("dropped").join(files.filter("loadable"), "file_id").select("file_id", "line_no", "line")
+    failed = files.filter("not loadable").join(plan.headers.select("file_id"), "file_id")
+    return dropped.unionByName(scan.data_lines(plan.landing.lines).join(failed, "file_id").select(*dropped.columns))
 
 
 def judged_rows(lines: DataFrame, headers: DataFrame, contract: FeedContract) -> DataFrame:

@@ -36,3 +36,10 @@ def test_run_reports_parse_the_feed_once(spark, data_root):
     for report in (schedule_jobs.zone_freshness, schedule_jobs.run_outcome_report):
         plan = report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
         assert "trim(" not in plan  # the first step of parsing a cell
+
+
+def test_loads_store_little_and_check_files_once(spark, data_root):
+    plan = FeedPlan.from_tables(spark, f"{data_root}/sf0.001", parse_once=True)
+    assert plan.marked.filter("line is not null and not dropped").isEmpty()
+    assert plan.marked.filter("line is null and dropped").isEmpty()
+    assert "Aggregate" not in plan.failed_files._jdf.queryExecution().optimizedPlan().toString()
