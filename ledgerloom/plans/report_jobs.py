@@ -120,10 +120,8 @@ def near_duplicate_product_ids(spark: SparkSession, tables_dir: str) -> DataFram
 def zone_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone and landing day: files, files that cannot load, rows read, kept and dropped."""
     plan = FeedPlan.from_tables(spark, tables_dir)
-    m = run_metrics_of(plan)
-    v = plan.validation.select("file_id", "zone", F.to_date("modified_at").alias("day"), "loadable")
-    j = v.join(m, "file_id")
-    return j.groupBy("zone", "day").agg(
+    files = run_metrics_of(plan, "zone", "modified_at", "loadable")
+    return files.groupBy("zone", F.to_date("modified_at").alias("day")).agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(~F.col("loadable")).alias("failed_files"),
         F.sum("rows_read").cast("long").alias("rows_read"),

@@ -2,7 +2,7 @@
 joined to per-file tables without a shuffle (at this size), and a partial aggregate before the
 single exchange of the summary."""
 
-from ledgerloom.plans import parse_jobs, schedule_jobs
+from ledgerloom.plans import parse_jobs, report_jobs, schedule_jobs
 from ledgerloom.plans.feed import FeedPlan
 
 
@@ -43,3 +43,8 @@ def test_loads_store_little_and_check_files_once(spark, data_root):
     assert plan.marked.filter("line is not null and not dropped").isEmpty()
     assert plan.marked.filter("line is null and dropped").isEmpty()
     assert "Aggregate" not in plan.failed_files._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_zone_summary_parses_each_line_once(spark, data_root):
+    plan = report_jobs.zone_daily_summary(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" AS _fields#") == 1
