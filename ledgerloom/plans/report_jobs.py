@@ -179,7 +179,7 @@ def primary_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_table(spark, tables_dir, "daily_totals").groupBy(*TOTALS_KEY).agg(
         F.count(F.lit(1)).alias("occurrences")
     ).filter("occurrences > 1")
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True, keep_rows=False)
     batches = plan.updates.groupBy(*TOTALS_KEY).agg(F.countDistinct("file_id").alias("occurrences")).filter(
         "occurrences > 1"
     )

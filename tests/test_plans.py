@@ -2,8 +2,9 @@
 joined to per-file tables without a shuffle (at this size), and a partial aggregate before the
 single exchange of the summary."""
 
-from ledgerloom.plans import parse_jobs, report_jobs, schedule_jobs
+from ledgerloom.plans import feed, parse_jobs, report_jobs, schedule_jobs
 from ledgerloom.plans.feed import FeedPlan
+from ledgerloom.sinks.work import written
 
 
 def test_flagship_plan(spark, data_root):
@@ -48,3 +49,12 @@ def test_loads_store_little_and_check_files_once(spark, data_root):
 def test_zone_summary_parses_each_line_once(spark, data_root):
     plan = report_jobs.zone_daily_summary(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(" AS _fields#") == 1
+
+
+def test_jobs_on_totals_keep_groups_but_no_rows(spark, data_root, monkeypatch):
+    names = []
+    monkeypatch.setattr(feed, "written", lambda df, name: names.append(name) or written(df, name))
+    for job in (report_jobs.primary_key_check,):
+        names.clear()
+        job(spark, f"{data_root}/sf0.001")
+        assert sorted(names) == ["daily-groups", "file-checks", "headers"]
