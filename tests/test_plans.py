@@ -2,7 +2,7 @@
 joined to per-file tables without a shuffle (at this size), and a partial aggregate before the
 single exchange of the summary."""
 
-from ledgerloom.plans import feed, load_jobs, parse_jobs, report_jobs, schedule_jobs
+from ledgerloom.plans import feed, load_jobs, parse_jobs, report_jobs, sales_jobs, schedule_jobs
 from ledgerloom.plans.feed import FeedPlan
 from ledgerloom.sinks.work import written
 
@@ -54,7 +54,7 @@ def test_zone_summary_parses_each_line_once(spark, data_root):
 def test_jobs_on_totals_keep_groups_but_no_rows(spark, data_root, monkeypatch):
     names = []
     monkeypatch.setattr(feed, "written", lambda df, name: names.append(name) or written(df, name))
-    for job in (report_jobs.primary_key_check, load_jobs.upsert_preview):
+    for job in (report_jobs.primary_key_check, load_jobs.upsert_preview, sales_jobs.zone_product_trend):
         names.clear()
         job(spark, f"{data_root}/sf0.001")
         assert sorted(names) == ["daily-groups", "file-checks", "headers"]
