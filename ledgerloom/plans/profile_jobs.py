@@ -67,5 +67,5 @@ def profile_columns(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names, fill, frequent values and readable types of every column in any landed batch file, to decide
     what the field contract should accept."""
-    plan = FeedPlan.from_tables(spark, tables_dir)
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)  # otherwise Spark splits every line to find the headers
     return profile_columns(plan.parse_lines, plan.headers)

@@ -2,7 +2,7 @@
 joined to per-file tables without a shuffle (at this size), and a partial aggregate before the
 single exchange of the summary."""
 
-from ledgerloom.plans import feed, load, load_jobs, parse_jobs, report_jobs, sales_jobs, schedule_jobs
+from ledgerloom.plans import feed, load, load_jobs, parse_jobs, profile_jobs, report_jobs, sales_jobs, schedule_jobs
 from ledgerloom.plans.feed import FeedPlan
 from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sinks.work import written
@@ -61,6 +61,13 @@ def test_jobs_on_totals_keep_groups_but_no_rows(spark, data_root, monkeypatch):
         assert sorted(names) == ["daily-groups", "file-checks", "headers"]
 
 
+def test_column_profile_finds_headers_once(spark, data_root, monkeypatch):
+    names = []
+    monkeypatch.setattr(feed, "written", lambda df, name: names.append(name) or written(df, name))
+    profile_jobs.column_profile(spark, f"{data_root}/sf0.001")
+    assert names == ["headers"]
+
+
 def test_snapshots_take_the_totals_of_the_plan(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(Warehouse, "snapshots_of", None)  # saving doesn't read back what it has just written
     plan, wh = FeedPlan.from_tables(spark, f"{data_root}/sf0.001", parse_once=True), Warehouse(spark, str(tmp_path / "wh"))
