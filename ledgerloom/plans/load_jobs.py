@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.contract import ROW_TABLE_SCHEMA, TOTALS_KEY, TOTALS_TABLE_COLUMNS
 from ledgerloom.functions.naming import archive_name
+from ledgerloom.operators.batches import rounded_totals
 from ledgerloom.operators.upsert import apply_upserts, last_writer_wins, overwritten_values
 from ledgerloom.plans import load as loader
 from ledgerloom.plans.feed import LANDING_ORDER, FeedPlan
@@ -181,13 +182,10 @@ def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_rounding_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of loadable batches where the rounded daily total and the sum of stored row revenue
     disagree."""
-    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
-    key = ["file_id", "sale_date", "product_id"]
-    agg = plan.updates.select(*key, F.col("total_revenue").alias("agg_revenue"))
-    rows = plan.appendable.groupBy(*key).agg(F.sum("revenue").alias("row_revenue"))
-    both = agg.join(rows, key)
-    both = both.withColumn("gap", F.col("agg_revenue") - F.col("row_revenue"))
-    return both.filter(F.col("gap") != 0).select(*key, "agg_revenue", "row_revenue", "gap")
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True, keep_rows=False, row_revenue=True)
+    both = rounded_totals(plan.daily).withColumn("gap", F.col("total_revenue") - F.col("row_revenue")).filter("gap != 0")
+    return both.join(plan.loadable_files.select("file_id"), "file_id").select(
+        "file_id", "sale_date", "product_id", F.col("total_revenue").alias("agg_revenue"), "row_revenue", "gap")
 
 
 def archive_runs(plan: FeedPlan, runs: DataFrame, wh: Warehouse) -> DataFrame:
