@@ -64,8 +64,10 @@ def test_jobs_on_totals_keep_groups_but_no_rows(spark, data_root, monkeypatch):
 def test_exact_revenue_needs_no_rows(spark, data_root, monkeypatch):
     names = []
     monkeypatch.setattr(feed, "written", lambda df, name: names.append(name) or written(df, name))
-    load_jobs.revenue_rounding_gaps(spark, f"{data_root}/sf0.001")
-    assert sorted(names) == ["daily-groups", "file-checks", "headers"]
+    for job in (load_jobs.revenue_rounding_gaps, sales_jobs.rebuild_daily_totals):
+        names.clear()
+        job(spark, f"{data_root}/sf0.001")
+        assert sorted(names) == ["daily-groups", "file-checks", "headers"]
 
 
 def test_column_profile_finds_headers_once(spark, data_root, monkeypatch):
