@@ -83,10 +83,10 @@ def backfill(plan: FeedPlan, wh: Warehouse) -> None:
 
 def all_batches_daily_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and stored revenue per day and product over all loadable batches together."""
-    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True)
-    return plan.appendable.groupBy("sale_date", "product_id").agg(
-        F.sum(F.col("quantity").cast("long")).alias("total_qty"),
-        F.sum("revenue").alias("total_revenue"),
+    plan = FeedPlan.from_tables(spark, tables_dir, parse_once=True, keep_rows=False, row_revenue=True)
+    return plan.daily.join(plan.loadable_files.select("file_id"), "file_id", "left_semi").groupBy("sale_date", "product_id").agg(
+        F.sum("total_qty").alias("total_qty"),
+        F.sum("row_revenue").cast("decimal(24,2)").alias("total_revenue"),
     )
 
 

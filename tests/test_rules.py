@@ -5,7 +5,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerloom.operators import batches
+from ledgerloom.plans import load_jobs
 from ledgerloom.plans.feed import FeedPlan
 from tests.helpers import landing
 
@@ -135,3 +138,21 @@ def test_overflow_fails_validation(spark):
     assert p.validation.collect()[0].reason == "overflow"
     p = plan_of(spark, ("incoming/o.csv", "date,product_id,quantity,price\n2025-03-01,P1,1,10000000000"))
     assert p.validation.collect()[0].reason == "overflow"
+
+
+def test_limits_of_the_row_table(spark):
+    fits = [(1_000_000, 100_000.0), (-1_000_000, -100_000.0), (9_999_999, 100_000.0), (None, 1.0), (1, None), (None, None)]
+    beyond = [(10_000_000, 100_000.0), (2**31, None), (2**31, 1.0), (-2**63, 1.0), (None, 1e10), (1, float("nan"))]
+    rows = spark.createDataFrame(fits + beyond, "quantity bigint, price double")
+    got = rows.select("*", batches.row_overflows(F.col("quantity"), F.col("price")).alias("o")).collect()
+    assert [r.o for r in got] == [False] * len(fits) + [True] * len(beyond)
+
+
+def test_rounding_gaps_of_a_day(spark, data_root, tmp_path):
+    # A made-up file: rounding the price first gives 10.00, rounding the day's total 10.04.
+    made = landing(spark, [("incoming/a.csv", "date,product_id,quantity,price\n2025-03-01,P1,10,1.004\n2025-03-01,P2,2,1.50")])
+    contract = spark.read.parquet(f"{data_root}/sf0.001/feed_contract.parquet")
+    for name, table in {"landed_files": made.files, "feed_lines": made.lines, "feed_contract": contract}.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    gaps = load_jobs.revenue_rounding_gaps(spark, str(tmp_path)).collect()
+    assert [tuple(map(str, r[2:])) for r in gaps] == [("P1", "10.04", "10.00", "0.04")]
